@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import pricing, profiles, quality, rollups
+from basketry.operators import pricing, profiles, quality, rollups, sketches
 from basketry.sources import tables
 from basketry.sources.schemas import PROFILE_COLUMNS
 
@@ -208,3 +208,16 @@ def user_profile_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.read_products(spark, data_dir).createOrReplaceTempView("products")
     tables.read_order_lines(spark, data_dir).createOrReplaceTempView("order_lines")
     return spark.sql(PROFILE_STATEMENT).select(*PROFILE_COLUMNS)
+
+
+def approx_spend_quantiles(
+    spark: SparkSession, data_dir: str, percentiles: tuple[float, ...] = (0.5, 0.9, 0.99)
+) -> DataFrame:
+    """Approximate percentiles of total spend over profiles of customers who bought something."""
+    buyers = _profiles_with_cents(spark, data_dir).where(F.col("last_order_date").isNotNull())
+    return sketches.approx_quantiles(buyers, "total_spent", list(percentiles))
+
+
+def approx_buyers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per product category (HyperLogLog++, 1% standard error)."""
+    return sketches.approx_distinct_by(_priced(spark, data_dir), "category", "user_id", "buyers")

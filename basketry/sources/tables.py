@@ -45,3 +45,16 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "order_csv"), schemas.ORDER_CSV)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's cores when its scan yields fewer partitions.
+
+    Large inputs already arrive in many splits and are returned unchanged, so no
+    shuffle is added at scale; a small table stored as one row group would
+    otherwise leave CPU-heavy work such as tokenizing to a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
