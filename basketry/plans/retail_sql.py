@@ -256,3 +256,6 @@ SELECT * FROM (
          END AS reason
   FROM order_lines l
 ) WHERE reason IS NOT NULL"""
+
+ALL_ORDER_LINES = """
+SELECT order_id, user_id, product_id, quantity, order_date FROM order_lines"""
