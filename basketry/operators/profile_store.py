@@ -192,4 +192,4 @@ def fold(
 def current(spark: SparkSession, store: str) -> DataFrame:
     """The stored profile table, ordered by ``user_id`` with nulls first."""
     stored = _read_buckets(spark, store, "profile", _PROFILE_SCHEMA, _manifest(spark, store))
-    return stored.select(*PROFILE_COLUMNS).orderBy(F.col("user_id").asc_nulls_first())
+    return stored.select(*PROFILE_COLUMNS).orderBy(*profiles.profile_order())

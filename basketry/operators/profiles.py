@@ -91,11 +91,17 @@ def profiles_with_cents(users: DataFrame, priced: DataFrame) -> DataFrame:
     return with_amounts(filled).select(*PROFILE_COLUMNS, "spend_cents")
 
 
+def profile_order() -> list[Column]:
+    """user_id ascending with nulls first; a user_id exported twice is ordered by
+    name, age and city, so a preview of the first rows is repeatable."""
+    return [F.col(c).asc_nulls_first() for c in ("user_id", "name", "age", "city")]
+
+
 def user_profiles(users: DataFrame, products: DataFrame, order_lines: DataFrame) -> DataFrame:
     """The customer profile, one row per users row, ordered by ``user_id`` (nulls first)."""
     priced = priced_lines(order_lines, products)
     profiles = profiles_with_cents(users, priced).select(*PROFILE_COLUMNS)
-    return profiles.orderBy(F.col("user_id").asc_nulls_first())
+    return profiles.orderBy(*profile_order())
 
 
 def user_favorite_category(priced: DataFrame) -> DataFrame:

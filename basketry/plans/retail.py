@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import pricing, profiles, quality, rollups, sketches
+from basketry.operators import pricing, profiles, quality, rollups, segments, sketches
 from basketry.sources import tables
 from basketry.sources.schemas import PROFILE_COLUMNS
 
@@ -198,7 +198,7 @@ SELECT u.user_id, u.name, u.age, u.city,
             ELSE 0D END AS avg_order_value,
        t.favorite_category, t.last_order_date
 FROM users u LEFT JOIN per_user t ON u.user_id = t.user_id
-ORDER BY u.user_id ASC NULLS FIRST
+ORDER BY u.user_id ASC NULLS FIRST, u.name ASC NULLS FIRST, u.age ASC NULLS FIRST, u.city ASC NULLS FIRST
 """
 
 
@@ -221,3 +221,8 @@ def approx_spend_quantiles(
 def approx_buyers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per product category (HyperLogLog++, 1% standard error)."""
     return sketches.approx_distinct_by(_priced(spark, data_dir), "category", "user_id", "buyers")
+
+
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Customers grouped into ``k`` segments by order count, spend and average line value."""
+    return segments.customer_segments(_profiles_with_cents(spark, data_dir), k=k)

@@ -69,7 +69,7 @@ USER_PROFILE_SINCE_2023_07_01 = (
 )
 
 FIRST_20_PROFILES = (
-    _profile_cte() + f"SELECT {_PROFILE_COLUMNS} FROM profile ORDER BY user_id NULLS FIRST LIMIT 20"
+    _profile_cte() + f"SELECT {_PROFILE_COLUMNS} FROM profile ORDER BY user_id NULLS FIRST, name NULLS FIRST, age NULLS FIRST, city NULLS FIRST LIMIT 20"
 )
 
 SHARED_STAR_PROFILE = (

@@ -61,5 +61,5 @@ def current_profiles(spark: SparkSession, users: DataFrame, output_dir: str) ->
     return (
         profiles.with_amounts(filled)
         .select(*schemas.PROFILE_COLUMNS)
-        .orderBy(F.col("user_id").asc_nulls_first())
+        .orderBy(*profiles.profile_order())
     )
