@@ -4,10 +4,11 @@
   relative standard deviation, well inside a 5% error budget.
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
 * Frequent words use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-  Summaries", PODS 2012): every partition folds its words into at most
-  ``capacity`` counters, batch by batch, and the summaries are added up with an
-  ordinary aggregation. Each counter under-counts by at most
-  ``N / (capacity + 1)`` in total, where ``N`` is the number of words.
+  Summaries", PODS 2012). Occurrences are first counted per input partition and
+  word inside the JVM (map-side combining), then every partition folds those
+  weighted pairs into at most ``capacity`` counters, batch by batch, and the
+  summaries are added up with an ordinary aggregation. Each counter under-counts
+  by at most ``N / (capacity + 1)`` in total, where ``N`` is the number of words.
 """
 
 from __future__ import annotations
@@ -69,9 +70,9 @@ def _summarize(capacity: int):
         summary = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
-            words = batch["word"]
-            seen += len(words)
-            summary = _shrink(summary.add(words.value_counts(), fill_value=0), capacity)
+            weights = batch.groupby("word")["n"].sum()
+            seen += int(weights.sum())
+            summary = _shrink(summary.add(weights, fill_value=0), capacity)
         out = pd.DataFrame({"word": summary.index.astype(object), "counter": summary.astype("int64").values})
         # A row without a word carries the number of words this partition saw.
         total = pd.DataFrame({"word": [None], "counter": [seen]})
@@ -88,7 +89,10 @@ def frequent_items(words: DataFrame, k: int, max_error: float) -> DataFrame:
     k-th largest count by more than ``2 * max_error * N`` is returned.
     """
     capacity = int(math.ceil(1.0 / max_error))
-    summaries = words.select("word").mapInPandas(_summarize(capacity), _SUMMARY)
+    weighted = words.groupBy(F.spark_partition_id().alias("_part"), "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    summaries = weighted.select("word", "n").mapInPandas(_summarize(capacity), _SUMMARY)
     merged = summaries.groupBy("word").agg(F.sum("counter").alias("counter"))
     top = merged.where(F.col("word").isNotNull()).orderBy(
         F.col("counter").desc(), F.col("word").asc()

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -87,7 +87,12 @@ def stored_batches(spark: SparkSession, output_dir: str) -> DataFrame | None:
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest batch."""
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    ranked = batches.withColumn("_latest", F.row_number().over(latest))
-    return ranked.where(F.col("_latest") == 1).drop("_latest", "batch_id")
+    """The row of each key from its latest batch.
+
+    An aggregation rather than a window: a hot key updated in every batch is
+    reduced on the map side before the shuffle.
+    """
+    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
+    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_newest")
+    reduced = batches.groupBy(*keys).agg(newest)
+    return reduced.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
