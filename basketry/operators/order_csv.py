@@ -28,12 +28,17 @@ CHECKS = ["field_count", "missing_key", "bad_quantity", "bad_date"]
 
 
 def split_lines(raw: DataFrame) -> DataFrame:
-    """Data lines only (header line 1 and empty lines dropped), with raw fields and their count."""
+    """Data lines only (header line 1 and empty lines dropped), with raw fields and their count.
+
+    The fields come out of a one-element ``explode``: filters on values derived
+    from them (such as a failure reason) cannot be pushed below a generator, so
+    the optimizer does not copy the field-splitting expression into each of them
+    and every line is split once.
+    """
     clean = raw.withColumn("_text", cf.without_carriage_return("line"))
     data = clean.where((F.col("line_no") > 1) & (F.col("_text") != ""))
-    return data.withColumn("_fields", cf.split_fields("_text")).withColumn(
-        "_n_fields", F.size("_fields")
-    )
+    split = data.select(*raw.columns, F.explode(F.array(cf.split_fields("_text"))).alias("_fields"))
+    return split.withColumn("_n_fields", F.size("_fields"))
 
 
 def _typed(split: DataFrame) -> DataFrame:
