@@ -14,6 +14,10 @@ untouched buckets keep their files. The statistics are sums, counts and maxima,
 so merging gives exactly what a full recomputation would. The manifest is
 written last and is the commit: a run that dies earlier leaves nothing visible,
 and the next run folds its files again. Runs are named so they sort in time.
+
+Each bucket is written by one task, so a bucket is the unit of rewriting and of
+file count: choose ``buckets`` so that one bucket's state stays a comfortable task
+size (a few hundred megabytes). A store keeps the bucket count it was created with.
 """
 
 from __future__ import annotations
@@ -93,7 +97,8 @@ def _read_buckets(
 
 
 def _write_buckets(df: DataFrame, store: str, kind: str, run: str) -> None:
-    df.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/{kind}/v={run}")
+    clustered = df.repartition("bucket")
+    clustered.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/{kind}/v={run}")
 
 
 def _commit(spark: SparkSession, store: str, run: str, manifest: dict[int, str], files: DataFrame | None) -> None:
@@ -122,18 +127,26 @@ def _profiles_for(users: DataFrame, state: DataFrame) -> DataFrame:
     return profiles.with_amounts(filled).select("bucket", *PROFILE_COLUMNS)
 
 
-def _line_state(lines: DataFrame, products: DataFrame) -> DataFrame:
+def _line_state(lines: DataFrame, products: DataFrame, buckets: int) -> DataFrame:
     priced = pricing.priced_lines(lines.where(F.col("user_id").isNotNull()), products)
-    return profiles.category_stats(priced).withColumn("bucket", _bucket())
+    return profiles.category_stats(priced).withColumn("bucket", _bucket(buckets=buckets))
 
 
-def initialize(spark: SparkSession, store: str, users: DataFrame, products: DataFrame, lines: DataFrame) -> str:
+def initialize(
+    spark: SparkSession,
+    store: str,
+    users: DataFrame,
+    products: DataFrame,
+    lines: DataFrame,
+    buckets: int = BUCKETS,
+) -> str:
     """Stores the profile over ``lines`` as the first version of every bucket."""
     run = _new_run()
-    _write_buckets(_line_state(lines, products), store, "state", run)
+    _write_buckets(_line_state(lines, products, buckets), store, "state", run)
     state = spark.read.schema(_STATE_SCHEMA).option("basePath", f"{store}/state").parquet(f"{store}/state/v={run}")
-    _write_buckets(_profiles_for(users.withColumn("bucket", _bucket()), state), store, "profile", run)
-    _commit(spark, store, run, {b: run for b in range(BUCKETS)}, None)
+    bucketed_users = users.withColumn("bucket", _bucket(buckets=buckets))
+    _write_buckets(_profiles_for(bucketed_users, state), store, "profile", run)
+    _commit(spark, store, run, {b: run for b in range(buckets)}, None)
     return run
 
 
@@ -155,11 +168,18 @@ def fold(
     ``new_lines`` holds parsed order lines with their ``file_path``.
     """
     manifest = dict(_manifest(spark, store))
-    fresh = new_lines.join(bounded(folded_files(spark, store)), "file_path", "left_anti")
+    run = _new_run()
+    # The new lines are stored once, so checking, aggregating and listing their
+    # files read that copy instead of parsing the input again.
+    incoming = f"{store}/incoming/run={run}"
+    new_lines.join(bounded(folded_files(spark, store)), "file_path", "left_anti").write.mode(
+        "overwrite"
+    ).parquet(incoming)
+    fresh = spark.read.parquet(incoming)
     if fresh.limit(1).count() == 0:
         return None
-    run = _new_run()
-    delta = _line_state(fresh, products)
+    buckets = len(manifest)
+    delta = _line_state(fresh, products, buckets)
     staged = f"{store}/delta/run={run}"
     delta.write.mode("overwrite").parquet(staged)
     delta = spark.read.parquet(staged)
@@ -181,7 +201,7 @@ def fold(
         state = spark.read.schema(_STATE_SCHEMA).option("basePath", f"{store}/state").parquet(
             f"{store}/state/v={run}"
         )
-        touched_users = users.withColumn("bucket", _bucket()).where(F.col("bucket").isin(sorted(touched)))
+        touched_users = users.withColumn("bucket", _bucket(buckets=buckets)).where(F.col("bucket").isin(sorted(touched)))
         _write_buckets(_profiles_for(touched_users, state), store, "profile", run)
         for b in touched:
             manifest[b] = run
