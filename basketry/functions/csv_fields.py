@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import as_column
 
-# One field per match: the start of the line or a comma, then either a quoted
-# field that ends at a comma or the end of the line, or any run of non-commas.
-FIELD = r'\G(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# One field per match over the line with a comma put in front: the comma, then
+# either a quoted field that ends at a comma or the end of the line, or any run of
+# non-commas. Every match consumes its comma, so no match is empty and an empty
+# first field is kept.
+FIELD = r'\G,("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 # An optional minus and ASCII digits.
 INTEGER_TEXT = r"^-?[0-9]+$"
@@ -30,7 +32,7 @@ def without_carriage_return(line: str | Column) -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """Raw fields of a CSV line, quotes still on."""
-    return F.regexp_extract_all(as_column(line), F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -89,12 +89,13 @@ def test_parser_edge_lines(spark):
         "o6,u6,p6,3.0,2023-01-01 10:00:00",
         "o7,,p7,1,2023-01-01,extra",
         "o8,u8,p8,1",
+        ",u9,p9,1,2023-01-01",
     ]
     raw = spark.createDataFrame(
         [("f.csv", i + 1, line) for i, line in enumerate(lines)], "file_path string, line_no int, line string"
     )
     checked = {r.line_no: r for r in order_csv.checked_lines(raw).collect()}
-    assert sorted(checked) == [2, 3, 4, 5, 7, 8, 9, 10]
+    assert sorted(checked) == [2, 3, 4, 5, 7, 8, 9, 10, 11]
     assert (checked[2].user_id, checked[2].quantity, checked[2].reason) == ("u,1", 3, None)
     assert checked[3].user_id == 'say "hi"' and checked[3].product_id == " P2 "
     assert checked[3].quantity == 7 and checked[3].order_date == dt.date(2024, 2, 29)
@@ -104,6 +105,8 @@ def test_parser_edge_lines(spark):
     assert checked[8].reason == "bad_quantity" and checked[8].order_date is None
     assert checked[9].reason == "field_count" and checked[9].user_id is None
     assert checked[10].reason == "field_count" and checked[10].order_date is None
+    assert checked[11].reason == "missing_key" and checked[11].order_id is None
+    assert checked[11].user_id == "u9" and checked[11].quantity == 1
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
