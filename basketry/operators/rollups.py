@@ -70,3 +70,14 @@ def top_spenders(profiles: DataFrame, k: int = 100) -> DataFrame:
     # ``limit`` after ``orderBy`` plans as a top-k; the numbering below sees at most k rows.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "user_id", "total_orders", "total_spent")
+
+
+def category_monthly_revenue(priced: DataFrame) -> DataFrame:
+    """Per category as stored and calendar month of ``order_date``: lines, units, revenue, buyers."""
+    dated = priced.where(F.col("order_date").isNotNull())
+    return dated.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0).cast("long")).alias("units"),
+        _revenue(F.sum("amount_cents")).alias("revenue"),
+        F.count_distinct("user_id").alias("buyers"),
+    )

@@ -259,3 +259,14 @@ SELECT * FROM (
 
 ALL_ORDER_LINES = """
 SELECT order_id, user_id, product_id, quantity, order_date FROM order_lines"""
+
+CATEGORY_REVENUE_BY_MONTH = (
+    "WITH "
+    + _PRICED.format(lines="order_lines", products="products")
+    + """
+SELECT category, CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS lines,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(amount_cents), 0) AS DOUBLE) / CAST(100 AS DOUBLE) AS revenue,
+       COUNT(DISTINCT user_id) AS buyers
+FROM priced WHERE order_date IS NOT NULL GROUP BY 1, 2"""
+)

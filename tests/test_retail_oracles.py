@@ -27,6 +27,7 @@ CASES = [
     (retail.order_lines_quality_report, retail_sql.ORDER_LINES_QUALITY_REPORT),
     (retail.dimension_key_check, retail_sql.DIMENSION_KEY_CHECK),
     (retail.orphan_order_lines, retail_sql.ORPHAN_ORDER_LINES),
+    (retail.category_revenue_by_month, retail_sql.CATEGORY_REVENUE_BY_MONTH),
 ]
 
 
