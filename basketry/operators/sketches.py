@@ -56,23 +56,24 @@ _SUMMARY = T.StructType(
 )
 
 
-def _shrink(summary: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest counter, keep positives."""
-    if len(summary) <= capacity:
-        return summary
-    cut = summary.nlargest(capacity + 1).iloc[-1]
-    reduced = summary - cut
-    return reduced[reduced > 0]
+def _summarize(capacity: int):
+    """Per-partition Misra-Gries summary; self-contained so it ships to workers by value."""
 
+    def shrink(summary: pd.Series) -> pd.Series:
+        # Subtract the (capacity+1)-th largest counter and keep the positive ones.
+        if len(summary) <= capacity:
+            return summary
+        cut = summary.nlargest(capacity + 1).iloc[-1]
+        reduced = summary - cut
+        return reduced[reduced > 0]
 
-def _summarize(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
             weights = batch.groupby("word")["n"].sum()
             seen += int(weights.sum())
-            summary = _shrink(summary.add(weights, fill_value=0), capacity)
+            summary = shrink(summary.add(weights, fill_value=0))
         out = pd.DataFrame({"word": summary.index.astype(object), "counter": summary.astype("int64").values})
         # A row without a word carries the number of words this partition saw.
         total = pd.DataFrame({"word": [None], "counter": [seen]})

@@ -28,20 +28,35 @@ from basketry.functions import text as tx
 Normalizer = Callable[[str], "str | None"]
 Tokenizer = Callable[[str], "list[str] | None"]
 
-# Python form of the Unicode whitespace runs, for the default tokenizer.
-PY_UNICODE_WHITESPACE = re.compile(
-    "[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
-)
+# Python functions below run on Python workers. They are built inside factories
+# so that Spark ships them by value and workers need not import this package.
 
 
-def default_normalizer(token: str) -> str:
-    """The built-in word rule in plain Python: lower-case, then trim ``.,!?`` at both ends."""
-    return token.lower().strip(tx.END_PUNCTUATION)
+def _rule_normalizer() -> Normalizer:
+    trim = tx.END_PUNCTUATION
 
+    def normalize(token: str) -> str:
+        """The built-in word rule in plain Python: lower-case, then trim ``.,!?`` at both ends."""
+        return token.lower().strip(trim)
 
-def default_tokenizer(text: str) -> list[str]:
-    """Split at runs of Unicode whitespace, dropping empty pieces."""
-    return [t for t in PY_UNICODE_WHITESPACE.split(text) if t]
+    return normalize
+
+
+def _whitespace_tokenizer() -> Tokenizer:
+    # Python form of the Unicode whitespace runs.
+    pattern = re.compile(
+        "[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+    )
+
+    def tokenize(text: str) -> list[str]:
+        """Split at runs of Unicode whitespace, dropping empty pieces."""
+        return [t for t in pattern.split(text) if t]
+
+    return tokenize
+
+
+default_normalizer = _rule_normalizer()
+default_tokenizer = _whitespace_tokenizer()
 
 
 def exact_words(texts: DataFrame, column: str = "text") -> DataFrame:
