@@ -14,3 +14,14 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
         .text(folder)
     )
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+
+
+def text_table(spark: SparkSession, *texts: str | None) -> DataFrame:
+    """``(id, text)`` rows for texts held in the calling program, ids 1, 2, ...
+
+    For small inputs such as a single message; large text belongs in files or a
+    table read by Spark.
+    """
+    return spark.createDataFrame(
+        [(i, t) for i, t in enumerate(texts, start=1)], "id long, text string"
+    )
