@@ -50,6 +50,8 @@ def customer_segments(
         .collect()
     ]
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
+    # The cache only served the iterations; the result recomputes the cheap scaling.
+    scaled.unpersist()
     return clustered.select(
         "user_id", *FEATURES, relabel[F.col("_cluster")].cast("int").alias("segment")
     )
