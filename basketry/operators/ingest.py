@@ -41,15 +41,24 @@ def ledger(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def ingest_run(spark: SparkSession, raw_lines: DataFrame, table_dir: str) -> str | None:
-    """Checks and stores the lines of files not yet in the ledger; returns the run id or None."""
+    """Checks and stores the lines of files not yet in the ledger; returns the run id or None.
+
+    The run first stores the list of files it takes on, then checks the lines of
+    exactly those files and finally records the same list in the ledger, so files
+    that arrive while a run is working wait for the next run.
+    """
     done = bounded(ledger(spark, table_dir).select("file_path").distinct())
-    fresh = raw_lines.join(done, "file_path", "left_anti")
     run_id = uuid.uuid4().hex
-    checked = order_csv.checked_lines(fresh)
-    checked.write.mode("overwrite").parquet(f"{table_dir}/runs/run_id={run_id}")
-    files = fresh.select("file_path").distinct()
+    taken = f"{table_dir}/taken/run_id={run_id}"
+    raw_lines.select("file_path").distinct().join(done, "file_path", "left_anti").write.mode(
+        "overwrite"
+    ).parquet(taken)
+    files = spark.read.parquet(taken)
     if files.limit(1).count() == 0:
         return None
+    fresh = raw_lines.join(bounded(files), "file_path", "left_semi")
+    checked = order_csv.checked_lines(fresh)
+    checked.write.mode("overwrite").parquet(f"{table_dir}/runs/run_id={run_id}")
     files.write.mode("overwrite").parquet(f"{table_dir}/ledger/run_id={run_id}")
     return run_id
 
