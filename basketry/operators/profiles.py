@@ -13,6 +13,12 @@ Every metric is decomposable, so the plan makes one pass over the priced lines:
 aggregate per ``(user_id, category)`` (partial aggregation absorbs hot buyers on
 the map side), reduce those few rows per user, and left-join the users table
 once. There is no window and no intermediate sort.
+
+Exact copies of a users row are collapsed into one row with a ``copies`` count
+before the join (the count combines on the map side), so even a row exported a
+billion times costs one join row. Rollups weight by ``copies``; where rows are
+needed they are restored in chunks of ``COPY_CHUNK``, and the chunk number joins
+the sort key so a hot row's copies spread over several sorted partitions.
 """
 
 from __future__ import annotations
@@ -74,10 +80,32 @@ def user_order_totals(priced: DataFrame) -> DataFrame:
     )
 
 
-def profiles_with_cents(users: DataFrame, priced: DataFrame) -> DataFrame:
-    """One profile per users row, unsorted, with the exact ``spend_cents`` kept for rollups."""
+COPY_CHUNK = 10_000
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row of ``df`` (nulls equal) with its number of ``copies``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def expand_copies(groups: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Each row of ``groups`` repeated ``copies`` times; sorted by ``order`` when given."""
+    n = F.col("copies")
+    last_chunk = F.floor((n - F.lit(1)) / F.lit(COPY_CHUNK)).cast("long")
+    chunked = groups.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"))
+    sized = chunked.withColumn(
+        "_n", F.least(F.lit(COPY_CHUNK).cast("long"), n - F.col("_chunk") * F.lit(COPY_CHUNK)).cast("int")
+    )
+    if order:
+        sized = sized.orderBy(*order, F.col("_chunk").asc())
+    repeated = sized.select("*", F.explode(F.array_repeat(F.lit(True), F.col("_n"))).alias("_copy"))
+    return repeated.drop("_chunk", "_n", "_copy", "copies")
+
+
+def profile_groups(users: DataFrame, priced: DataFrame) -> DataFrame:
+    """One profile per distinct users row with its ``copies`` and the exact ``spend_cents``."""
     per_user = user_stats(category_stats(priced))
-    joined = users.join(per_user, "user_id", "left")
+    joined = collapse_copies(users).join(per_user, "user_id", "left")
     filled = joined.select(
         "user_id",
         "name",
@@ -87,8 +115,14 @@ def profiles_with_cents(users: DataFrame, priced: DataFrame) -> DataFrame:
         F.coalesce("spend_cents", F.lit(0).cast("long")).alias("spend_cents"),
         "favorite_category",
         "last_order_date",
+        "copies",
     )
-    return with_amounts(filled).select(*PROFILE_COLUMNS, "spend_cents")
+    return with_amounts(filled).select(*PROFILE_COLUMNS, "spend_cents", "copies")
+
+
+def profiles_with_cents(users: DataFrame, priced: DataFrame) -> DataFrame:
+    """One profile per users row, unsorted, with the exact ``spend_cents`` kept."""
+    return expand_copies(profile_groups(users, priced))
 
 
 def profile_order() -> list[Column]:
@@ -99,9 +133,8 @@ def profile_order() -> list[Column]:
 
 def user_profiles(users: DataFrame, products: DataFrame, order_lines: DataFrame) -> DataFrame:
     """The customer profile, one row per users row, ordered by ``user_id`` (nulls first)."""
-    priced = priced_lines(order_lines, products)
-    profiles = profiles_with_cents(users, priced).select(*PROFILE_COLUMNS)
-    return profiles.orderBy(*profile_order())
+    groups = profile_groups(users, priced_lines(order_lines, products))
+    return expand_copies(groups.select(*PROFILE_COLUMNS, "copies"), profile_order())
 
 
 def user_favorite_category(priced: DataFrame) -> DataFrame:

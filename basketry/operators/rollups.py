@@ -38,16 +38,18 @@ def monthly_revenue(priced: DataFrame) -> DataFrame:
     )
 
 
-def city_profile_summary(profiles: DataFrame) -> DataFrame:
+def city_profile_summary(groups: DataFrame) -> DataFrame:
     """Per city as stored: profile rows, buyers, summed orders and spend, spend per buyer.
 
-    ``profiles`` must carry ``spend_cents`` (see ``profiles_with_cents``).
+    ``groups`` are profile rows with ``spend_cents`` and ``copies`` (see
+    ``profile_groups``); every sum is weighted by the copies.
     """
-    summary = profiles.groupBy("city").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count("last_order_date").alias("buyers"),
-        F.sum("total_orders").alias("total_orders"),
-        _revenue(F.sum("spend_cents")).alias("total_spent"),
+    copies = F.col("copies")
+    summary = groups.groupBy("city").agg(
+        F.sum(copies).alias("users"),
+        F.sum(F.when(F.col("last_order_date").isNotNull(), copies).otherwise(F.lit(0))).alias("buyers"),
+        F.sum(F.col("total_orders") * copies).alias("total_orders"),
+        _revenue(F.sum(F.col("spend_cents") * copies)).alias("total_spent"),
     )
     return summary.withColumn(
         "spend_per_buyer",
@@ -55,21 +57,27 @@ def city_profile_summary(profiles: DataFrame) -> DataFrame:
     )
 
 
-def favorite_category_distribution(profiles: DataFrame) -> DataFrame:
+def favorite_category_distribution(groups: DataFrame) -> DataFrame:
     """Profile rows per favorite category (null one row) and their share of all profiles."""
-    counts = profiles.groupBy("favorite_category").agg(F.count(F.lit(1)).alias("users"))
+    counts = groups.groupBy("favorite_category").agg(F.sum("copies").alias("users"))
     # One row per distinct favorite, so the global frame holds only a handful of rows.
     everyone = Window.partitionBy()
     return counts.withColumn("share", F.col("users") / F.sum("users").over(everyone))
 
 
-def top_spenders(profiles: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` profiles with the highest spend (then ``user_id`` ascending, nulls last), ranked."""
+def top_spenders(groups: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` profiles with the highest spend (then ``user_id`` ascending, nulls last), ranked.
+
+    Copies of one users row are separate profiles; at most ``k`` of them can rank.
+    """
     order = [F.col("total_spent").desc(), F.col("user_id").asc_nulls_last()]
-    top = profiles.select("user_id", "total_orders", "total_spent").orderBy(*order).limit(k)
-    # ``limit`` after ``orderBy`` plans as a top-k; the numbering below sees at most k rows.
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", "user_id", "total_orders", "total_spent")
+    top = groups.select(
+        "user_id", "total_orders", "total_spent", F.least(F.col("copies"), F.lit(k)).alias("copies")
+    ).orderBy(*order).limit(k)
+    repeated = top.select("*", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))).alias("_copy"))
+    # ``limit`` after ``orderBy`` plans as a top-k; the numbering sees at most k * k rows.
+    ranked = repeated.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.where(F.col("rank") <= F.lit(k)).select("rank", "user_id", "total_orders", "total_spent")
 
 
 def category_monthly_revenue(priced: DataFrame) -> DataFrame:

@@ -22,9 +22,13 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _profiles_with_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _profile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     users = tables.read_users(spark, data_dir)
-    return profiles.profiles_with_cents(users, _priced(spark, data_dir))
+    return profiles.profile_groups(users, _priced(spark, data_dir))
+
+
+def _profiles_with_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.expand_copies(_profile_groups(spark, data_dir))
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +140,17 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer profiles rolled up by city."""
-    return rollups.city_profile_summary(_profiles_with_cents(spark, data_dir))
+    return rollups.city_profile_summary(_profile_groups(spark, data_dir))
 
 
 def favorite_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many profiles have each favorite category, and their share."""
-    return rollups.favorite_category_distribution(_profiles_with_cents(spark, data_dir))
+    return rollups.favorite_category_distribution(_profile_groups(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` customers with the highest total spend, ranked."""
-    return rollups.top_spenders(_profiles_with_cents(spark, data_dir), k)
+    return rollups.top_spenders(_profile_groups(spark, data_dir), k)
 
 
 def order_lines_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

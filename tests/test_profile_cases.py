@@ -108,3 +108,30 @@ def test_edge_profiles(spark, user_id):
     r = got[user_id]
     values = (r.total_orders, r.total_spent, r.avg_order_value, r.favorite_category, r.last_order_date)
     assert values == EDGE_EXPECTED[user_id]
+
+
+def test_hot_copies_are_restored_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from basketry.operators import pricing, rollups
+
+    # One made-up users row exported 25,001 times, next to two ordinary users.
+    hot = spark.range(25_001).select(
+        F.lit("u5").alias("user_id"), F.lit("Hot").alias("name"), F.lit(33).alias("age"), F.lit("Here").alias("city")
+    )
+    others = spark.createDataFrame([("u1", "A", 20, "Here"), ("u9", "B", 30, "There")], schemas.USERS)
+    users = others.unionByName(hot)
+    products = spark.createDataFrame([("p", "Thing", "Toys", 2.5)], schemas.PRODUCTS)
+    orders = spark.createDataFrame(
+        [("o1", "u5", "p", 2, D("2024-02-02")), ("o2", "u9", "p", 1, D("2024-02-03"))], schemas.ORDER_LINES
+    )
+    rows = profiles.user_profiles(users, products, orders).collect()
+    assert len(rows) == 25_003
+    assert [r.user_id for r in rows] == ["u1"] + ["u5"] * 25_001 + ["u9"]
+    assert {(r.total_orders, r.total_spent) for r in rows if r.user_id == "u5"} == {(1, 5.0)}
+    groups = profiles.profile_groups(users, pricing.priced_lines(orders, products))
+    city = {r.city: r for r in rollups.city_profile_summary(groups).collect()}
+    assert (city["Here"].users, city["Here"].buyers, city["Here"].total_orders) == (25_002, 25_001, 25_001)
+    assert city["Here"].total_spent == 25_001 * 5.0
+    top = rollups.top_spenders(groups, k=3).collect()
+    assert [(r.rank, r.user_id) for r in top] == [(1, "u5"), (2, "u5"), (3, "u5")]
