@@ -71,7 +71,8 @@ _STATE_SCHEMA = (
 )
 _PROFILE_SCHEMA = (
     "user_id string, name string, age int, city string, total_orders long, total_spent double, "
-    "avg_order_value double, favorite_category string, last_order_date date, v string, bucket int"
+    "avg_order_value double, favorite_category string, last_order_date date, copies long, "
+    "v string, bucket int"
 )
 
 
@@ -111,8 +112,9 @@ def _commit(spark: SparkSession, store: str, run: str, manifest: dict[int, str],
 
 
 def _profiles_for(users: DataFrame, state: DataFrame) -> DataFrame:
-    stats = profiles.with_amounts(profiles.user_stats(state))
-    joined = users.join(stats.drop("total_spent", "avg_order_value"), "user_id", "left")
+    """Profile rows per distinct users row, with ``copies``; restored when the store is read."""
+    stats = profiles.user_stats(state)
+    joined = profiles.collapse_copies(users).join(stats, "user_id", "left")
     filled = joined.select(
         "bucket",
         "user_id",
@@ -123,8 +125,9 @@ def _profiles_for(users: DataFrame, state: DataFrame) -> DataFrame:
         F.coalesce("spend_cents", F.lit(0).cast("long")).alias("spend_cents"),
         "favorite_category",
         "last_order_date",
+        "copies",
     )
-    return profiles.with_amounts(filled).select("bucket", *PROFILE_COLUMNS)
+    return profiles.with_amounts(filled).select("bucket", *PROFILE_COLUMNS, "copies")
 
 
 def _line_state(lines: DataFrame, products: DataFrame, buckets: int) -> DataFrame:
@@ -212,4 +215,4 @@ def fold(
 def current(spark: SparkSession, store: str) -> DataFrame:
     """The stored profile table, ordered by ``user_id`` with nulls first."""
     stored = _read_buckets(spark, store, "profile", _PROFILE_SCHEMA, _manifest(spark, store))
-    return stored.select(*PROFILE_COLUMNS).orderBy(*profiles.profile_order())
+    return profiles.expand_copies(stored.select(*PROFILE_COLUMNS, "copies"), profiles.profile_order())

@@ -104,7 +104,11 @@ def expand_copies(groups: DataFrame, order: list[Column] | None = None) -> DataF
 
 def profile_groups(users: DataFrame, priced: DataFrame) -> DataFrame:
     """One profile per distinct users row with its ``copies`` and the exact ``spend_cents``."""
-    per_user = user_stats(category_stats(priced))
+    return groups_from_stats(users, user_stats(category_stats(priced)))
+
+
+def groups_from_stats(users: DataFrame, per_user: DataFrame) -> DataFrame:
+    """Profile groups from per-user statistics (see :func:`user_stats`)."""
     joined = collapse_copies(users).join(per_user, "user_id", "left")
     filled = joined.select(
         "user_id",

@@ -46,20 +46,7 @@ def current_profiles(spark: SparkSession, users: DataFrame, output_dir: str) ->
         )
     else:
         state = runner.latest_per_key(batches, ["user_id", "category"])
-    per_user = profiles.user_stats(state)
-    joined = users.join(per_user, "user_id", "left")
-    filled = joined.select(
-        "user_id",
-        "name",
-        "age",
-        "city",
-        F.coalesce("total_orders", F.lit(0).cast("long")).alias("total_orders"),
-        F.coalesce("spend_cents", F.lit(0).cast("long")).alias("spend_cents"),
-        "favorite_category",
-        "last_order_date",
-    )
-    return (
-        profiles.with_amounts(filled)
-        .select(*schemas.PROFILE_COLUMNS)
-        .orderBy(*profiles.profile_order())
+    groups = profiles.groups_from_stats(users, profiles.user_stats(state))
+    return profiles.expand_copies(
+        groups.select(*schemas.PROFILE_COLUMNS, "copies"), profiles.profile_order()
     )
