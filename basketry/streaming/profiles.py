@@ -10,7 +10,6 @@ and joined to the fixed users table exactly as the batch profile is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.operators import pricing, profiles
 from basketry.sources import schemas
