@@ -93,3 +93,36 @@ def test_fold_rewrites_only_touched_buckets(spark, small_dir):
     assert sorted(set(versions.values())) == sorted({first, run})
     assert sum(1 for v in versions.values() if v == run) == 1
     assert profile_store.fold(spark, store, users, products, new) is None
+
+
+def test_batch_that_dies_midway_is_replayed_once(spark, small_dir):
+    from pyspark.errors import StreamingQueryException
+
+    from basketry.streaming import runner
+
+    work = new_work_dir(spark, "crash-test")
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+    texts = tables.read_texts(spark, small_dir)
+    for part, chunk in enumerate(texts.randomSplit([1.0, 1.0], seed=5)):
+        chunk.write.mode("overwrite").parquet(f"{work}/source/part={part}")
+    store = runner.batch_writer(out)
+
+    def dies_after_writing(batch, batch_id):
+        store(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated loss of the job after the batch was written")
+
+    feed = word_counts.text_stream(spark, f"{work}/source", "*.parquet", files_per_batch=1)
+    query = (
+        word_counts.running_counts(feed)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(dies_after_writing)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    feed = word_counts.text_stream(spark, f"{work}/source", "*.parquet", files_per_batch=1)
+    word_counts.run_word_count(feed, out, checkpoint)
+    assert rows_of(word_counts.final_counts(spark, out)) == rows_of(text.word_count_normalized(spark, small_dir))
