@@ -63,14 +63,14 @@ def padded_id(prefix: str, ordinal: Column) -> Column:
     return F.format_string(prefix + "%03d", ordinal.cast("long"))
 
 
-def _ordinals(spark: SparkSession, n: int) -> DataFrame:
-    return spark.range(1, n + 1).withColumnRenamed("id", "i")
+def _ordinals(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
+    return spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "i")
 
 
-def users(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+def users(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` users: ``user_id``, ``name`` (``User <i>``), ``age`` 18-70, ``city``."""
     i = F.col("i")
-    return _ordinals(spark, n).select(
+    return _ordinals(spark, n, partitions).select(
         padded_id("user", i).alias("user_id"),
         F.concat(F.lit("User "), i.cast("string")).alias("name"),
         uniform_int(seed, "age", i, 18, 70).cast("int").alias("age"),
@@ -78,11 +78,11 @@ def users(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
     )
 
 
-def products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+def products(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` catalog rows: ``product_id``, ``product_name``, ``category``, ``price``."""
     i = F.col("i")
     cents = uniform_int(seed, "price", i, MIN_PRICE_CENTS, MAX_PRICE_CENTS)
-    return _ordinals(spark, n).select(
+    return _ordinals(spark, n, partitions).select(
         padded_id("prod", i).alias("product_id"),
         F.concat(choice(CATEGORIES, seed, "name_category", i), F.lit(" Item "), i.cast("string")).alias(
             "product_name"
@@ -103,11 +103,16 @@ def _order_common(seed: int, i: Column) -> list[Column]:
 
 
 def orders(
-    spark: SparkSession, n: int, n_users: int, n_products: int, seed: int = 42
+    spark: SparkSession,
+    n: int,
+    n_users: int,
+    n_products: int,
+    seed: int = 42,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``n`` order lines over the generated ids ``user001..`` and ``prod001..``."""
     i = F.col("i")
-    return _ordinals(spark, n).select(
+    return _ordinals(spark, n, partitions).select(
         padded_id("order", i).alias("order_id"),
         padded_id("user", uniform_int(seed, "user", i, 1, n_users)).alias("user_id"),
         padded_id("prod", uniform_int(seed, "product", i, 1, n_products)).alias("product_id"),

@@ -29,9 +29,14 @@ def test_matches_duckdb(spark, small_dir, job, sql):
 
 
 def test_partitioning_does_not_change_rows(spark):
-    one = synthetic.orders(spark, 2000, 70, 30, seed=7).collect()
-    many = synthetic.orders(spark, 2000, 70, 30, seed=7).repartition(11).collect()
-    assert sorted(one) == sorted(many)
+    for make in (
+        lambda parts: synthetic.users(spark, 1500, seed=7, partitions=parts),
+        lambda parts: synthetic.products(spark, 900, seed=7, partitions=parts),
+        lambda parts: synthetic.orders(spark, 2000, 70, 30, seed=7, partitions=parts),
+    ):
+        one, many = make(1), make(7)
+        assert one.rdd.getNumPartitions() == 1 and many.rdd.getNumPartitions() == 7
+        assert sorted(one.collect()) == sorted(many.collect())
 
 
 def test_domains_and_padding(spark):
