@@ -141,6 +141,18 @@ def user_profiles(users: DataFrame, products: DataFrame, order_lines: DataFrame)
     return expand_copies(groups.select(*PROFILE_COLUMNS, "copies"), profile_order())
 
 
+def first_profiles(users: DataFrame, products: DataFrame, order_lines: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` profiles in profile order, without sorting all of them.
+
+    The top ``n`` groups are taken with Spark's top-k operator; each group's copies
+    are capped at ``n``, restored and ordered among those few rows only.
+    """
+    groups = profile_groups(users, priced_lines(order_lines, products)).select(*PROFILE_COLUMNS, "copies")
+    top = groups.orderBy(*profile_order()).limit(n)
+    capped = top.withColumn("copies", F.least(F.col("copies"), F.lit(n).cast("long")))
+    return expand_copies(capped, profile_order()).limit(n)
+
+
 def user_favorite_category(priced: DataFrame) -> DataFrame:
     """The favorite category of every non-null buyer of priced lines."""
     per_user = user_stats(category_stats(priced.where(F.col("user_id").isNotNull())))

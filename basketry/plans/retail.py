@@ -58,7 +58,12 @@ def user_profile_since(
 
 def user_profile_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` profiles in user_id order, as the profile job prints them."""
-    return user_profile(spark, data_dir).limit(n)
+    return profiles.first_profiles(
+        tables.read_users(spark, data_dir),
+        tables.read_products(spark, data_dir),
+        tables.read_order_lines(spark, data_dir),
+        n,
+    )
 
 
 def shared_star_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
