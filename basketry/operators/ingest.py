@@ -2,8 +2,9 @@
 
 A table folder holds:
 
-* ``runs/run_id=<id>/`` - the checked lines of one ingest run, valid and invalid
-  together (``reason`` is null for valid lines), written in one pass;
+* ``runs/run_id=<id>/status=valid/`` - the appended order lines of one run, and
+  ``runs/run_id=<id>/status=quarantine/`` - its invalid lines with their reason,
+  both written in one pass;
 * ``ledger/run_id=<id>/`` - the files that run folded in, written last.
 
 The ledger write is the commit: readers only see runs that have a ledger entry,
@@ -17,6 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators import order_csv
@@ -57,7 +59,10 @@ def ingest_run(spark: SparkSession, raw_lines: DataFrame, table_dir: str) -> str
         return None
     fresh = raw_lines.join(bounded(files), "file_path", "left_semi")
     checked = order_csv.checked_lines(fresh)
-    checked.write.mode("overwrite").parquet(f"{table_dir}/runs/run_id={run_id}")
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
+        f"{table_dir}/runs/run_id={run_id}"
+    )
     files.write.mode("overwrite").parquet(f"{table_dir}/ledger/run_id={run_id}")
     return run_id
 
@@ -77,6 +82,7 @@ def committed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
             T.StructField("line", T.StringType()),
             T.StructField("reason", T.StringType()),
             T.StructField("run_id", T.StringType()),
+            T.StructField("status", T.StringType()),
         ]
     )
     stored = _read_or_empty(spark, f"{table_dir}/runs", schema)
@@ -85,10 +91,12 @@ def committed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def order_lines_after_ingest(base: DataFrame, spark: SparkSession, table_dir: str) -> DataFrame:
     """The base order lines unchanged plus every valid ingested line."""
-    added = order_csv.valid(committed_lines(spark, table_dir)).select(*order_csv.ORDER_FIELDS)
+    appended = committed_lines(spark, table_dir).where(F.col("status") == F.lit("valid"))
+    added = order_csv.valid(appended).select(*order_csv.ORDER_FIELDS)
     return base.select(*order_csv.ORDER_FIELDS).unionByName(added)
 
 
 def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every invalid ingested line with its reason."""
-    return order_csv.quarantine(committed_lines(spark, table_dir))
+    stored = committed_lines(spark, table_dir).where(F.col("status") == F.lit("quarantine"))
+    return order_csv.quarantine(stored)
