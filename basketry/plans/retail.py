@@ -234,7 +234,7 @@ def approx_buyers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Customers grouped into ``k`` segments by order count, spend and average line value."""
-    return segments.customer_segments(_profiles_with_cents(spark, data_dir), k=k)
+    return segments.customer_segments(_profile_groups(spark, data_dir), k=k, weight="copies")
 
 
 def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

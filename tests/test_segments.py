@@ -25,3 +25,15 @@ def test_separated_groups_are_recovered(spark):
     assert {got[f"low{i}"] for i in range(60)} == {0}
     assert {got[f"mid{i}"] for i in range(60)} == {1}
     assert {got[f"top{i}"] for i in range(60)} == {2}
+
+
+def test_weights_equal_repeated_rows(spark):
+    # Made-up customers: two groups, one of them given as weighted rows.
+    rows = [(f"a{i}", 1, 10.0 + i, 10.0, 3) for i in range(20)] + [(f"b{i}", 50, 9000.0 + i, 180.0, 1) for i in range(20)]
+    weighted = spark.createDataFrame(
+        rows, "user_id string, total_orders long, total_spent double, avg_order_value double, copies long"
+    )
+    got = customer_segments(weighted, k=2, weight="copies").collect()
+    assert len(got) == 20 * 3 + 20
+    assert {r.segment for r in got if r.user_id.startswith("a")} == {0}
+    assert {r.segment for r in got if r.user_id.startswith("b")} == {1}
