@@ -72,3 +72,25 @@ def test_shares_sum_to_one_and_counts_sum_to_tokens(spark, odd_dir):
     assert Counter(r.token for r in text.text_tokens(spark, odd_dir).collect()) == Counter(
         dict(text.word_count(spark, odd_dir).collect())
     )
+
+
+# Letters of the scripts in the text feed, the separators and the trimmed punctuation.
+TEXT_CHARS = (
+    "abcXYZ\u00e9\u00c9\u00df\u1e9e\u00e7\u00d1"
+    "\u0391\u0392\u03a3\u03c3\u03c2\u03bf\u039f\u0394"
+    "\u0130\u0131iI\ufb01\ufb02\u4e2d\u6587\u3042"
+    ".,!?'()-"
+    "\t\n\x0b\x0c\r \x1c\x1f\x85\xa0\u1680\u2000\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=TEXT_CHARS, max_size=40), min_size=20, max_size=40))
+def test_normalized_words_match_python(spark, texts):
+    from basketry.operators import words
+
+    from .test_text import brute_exact, brute_normalized
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    assert dict(words.word_count(df, normalized=True).collect()) == dict(brute_normalized(texts))
+    assert dict(words.word_count(df).collect()) == dict(brute_exact(texts))
