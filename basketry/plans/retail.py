@@ -184,7 +184,9 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The customer profile as one Spark SQL statement over the views users, products
-# and order_lines. Money is summed in whole cents, like the DataFrame job.
+# and order_lines. Money is summed in whole cents, like the DataFrame job. Exact
+# copies of a users row are joined once and restored in chunks of 10,000 whose
+# number ends the sort key, so no sorted partition gets more equal keys than that.
 PROFILE_STATEMENT = """
 WITH priced AS (
   SELECT l.order_id, l.user_id, l.order_date, p.category,
@@ -199,15 +201,24 @@ WITH priced AS (
          MAX(last_order_date) AS last_order_date,
          MIN_BY(category, STRUCT(-category_count, category IS NULL, category)) AS favorite_category
   FROM per_category GROUP BY user_id
+), distinct_users AS (
+  SELECT user_id, name, age, city, COUNT(*) AS copies FROM users GROUP BY user_id, name, age, city
+), profiles AS (
+  SELECT u.user_id, u.name, u.age, u.city, u.copies,
+         COALESCE(t.total_orders, 0L) AS total_orders,
+         CAST(COALESCE(t.spend_cents, 0L) AS DOUBLE) / 100D AS total_spent,
+         CASE WHEN t.total_orders > 0 THEN CAST(t.spend_cents AS DOUBLE) / 100D / t.total_orders
+              ELSE 0D END AS avg_order_value,
+         t.favorite_category, t.last_order_date
+  FROM distinct_users u LEFT JOIN per_user t ON u.user_id = t.user_id
+), chunks AS (
+  SELECT p.*, chunk, CAST(LEAST(10000L, copies - chunk * 10000L) AS INT) AS chunk_rows
+  FROM profiles p LATERAL VIEW explode(sequence(0L, (copies - 1L) DIV 10000L)) c AS chunk
 )
-SELECT u.user_id, u.name, u.age, u.city,
-       COALESCE(t.total_orders, 0L) AS total_orders,
-       CAST(COALESCE(t.spend_cents, 0L) AS DOUBLE) / 100D AS total_spent,
-       CASE WHEN t.total_orders > 0 THEN CAST(t.spend_cents AS DOUBLE) / 100D / t.total_orders
-            ELSE 0D END AS avg_order_value,
-       t.favorite_category, t.last_order_date
-FROM users u LEFT JOIN per_user t ON u.user_id = t.user_id
-ORDER BY u.user_id ASC NULLS FIRST, u.name ASC NULLS FIRST, u.age ASC NULLS FIRST, u.city ASC NULLS FIRST
+SELECT user_id, name, age, city, total_orders, total_spent, avg_order_value,
+       favorite_category, last_order_date
+FROM chunks LATERAL VIEW explode(array_repeat(true, chunk_rows)) r AS one_copy
+ORDER BY user_id ASC NULLS FIRST, name ASC NULLS FIRST, age ASC NULLS FIRST, city ASC NULLS FIRST, chunk
 """
 
 

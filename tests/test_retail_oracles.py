@@ -48,3 +48,7 @@ def test_profile_is_sorted_with_nulls_first(spark, odd_dir):
 def test_preview_is_the_first_twenty(spark, small_dir):
     full = retail.user_profile(spark, small_dir).collect()[:20]
     assert retail.user_profile_preview(spark, small_dir).collect() == full
+
+
+def test_sql_statement_returns_the_same_order(spark, odd_dir):
+    assert retail.user_profile_sql(spark, odd_dir).collect() == retail.user_profile(spark, odd_dir).collect()
