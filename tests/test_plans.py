@@ -63,3 +63,15 @@ def test_profile_prunes_columns_and_broadcasts_catalog(spark, small_dir):
 def test_date_filter_reaches_scan(spark, small_dir):
     plan = plan_of(retail.user_profile_since(spark, small_dir))
     assert "GreaterThanOrEqual(order_date" in plan
+
+
+def test_broadcast_only_below_the_size_bound(spark):
+    from basketry.operators.joins import bounded, estimated_bytes
+
+    small = spark.createDataFrame([("p1", "x" * 10)], "id string, name string")
+    assert estimated_bytes(small) == 1 * 8 * 2 + 2 + 10
+    big = spark.range(2000).selectExpr("cast(id as string) as id", "repeat('y', 1000) as name")
+    left = spark.range(10).selectExpr("cast(id as string) as id")
+    assert "BroadcastHashJoin" in plan_of(left.join(bounded(small), "id"))
+    joined = left.join(bounded(big, max_bytes=1_000_000), "id")
+    assert "broadcast" not in joined._jdf.queryExecution().logical().toString().lower()
