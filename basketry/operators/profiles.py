@@ -88,8 +88,14 @@ def collapse_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def expand_copies(groups: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """Each row of ``groups`` repeated ``copies`` times; sorted by ``order`` when given."""
+def expand_copies(
+    groups: DataFrame, order: list[Column] | None = None, spread: bool = False
+) -> DataFrame:
+    """Each row of ``groups`` repeated ``copies`` times; sorted by ``order`` when given.
+
+    With ``spread``, the chunks are hash-partitioned by chunk number and user first,
+    so the copies of a hot row are produced by many tasks instead of one.
+    """
     n = F.col("copies")
     last_chunk = F.floor((n - F.lit(1)) / F.lit(COPY_CHUNK)).cast("long")
     chunked = groups.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"))
@@ -98,6 +104,11 @@ def expand_copies(groups: DataFrame, order: list[Column] | None = None) -> DataF
     )
     if order:
         sized = sized.orderBy(*order, F.col("_chunk").asc())
+    elif spread:
+        # An explicit partition count, so adaptive execution does not merge the few
+        # chunk rows back into one task.
+        parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sized = sized.repartition(parts, "_chunk", "user_id")
     repeated = sized.select("*", F.explode(F.array_repeat(F.lit(True), F.col("_n"))).alias("_copy"))
     return repeated.drop("_chunk", "_n", "_copy", "copies")
 

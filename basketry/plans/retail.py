@@ -234,7 +234,8 @@ def approx_spend_quantiles(
     spark: SparkSession, data_dir: str, percentiles: tuple[float, ...] = (0.5, 0.9, 0.99)
 ) -> DataFrame:
     """Approximate percentiles of total spend over profiles of customers who bought something."""
-    buyers = _profiles_with_cents(spark, data_dir).where(F.col("last_order_date").isNotNull())
+    groups = _profile_groups(spark, data_dir).where(F.col("last_order_date").isNotNull())
+    buyers = profiles.expand_copies(groups, spread=True)
     return sketches.approx_quantiles(buyers, "total_spent", list(percentiles))
 
 

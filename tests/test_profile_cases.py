@@ -135,3 +135,13 @@ def test_hot_copies_are_restored_in_order(spark):
     assert city["Here"].total_spent == 25_001 * 5.0
     top = rollups.top_spenders(groups, k=3).collect()
     assert [(r.rank, r.user_id) for r in top] == [(1, "u5"), (2, "u5"), (3, "u5")]
+
+
+def test_spread_expansion_keeps_every_copy(spark):
+    from pyspark.sql import functions as F
+
+    groups = spark.createDataFrame([("u1", 3), ("u2", 25_001), ("u3", 1)], "user_id string, copies long")
+    rows = profiles.expand_copies(groups, spread=True)
+    counts = {r.user_id: r["count"] for r in rows.groupBy("user_id").count().collect()}
+    assert counts == {"u1": 3, "u2": 25_001, "u3": 1}
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1

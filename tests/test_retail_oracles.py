@@ -52,3 +52,20 @@ def test_preview_is_the_first_twenty(spark, small_dir):
 
 def test_sql_statement_returns_the_same_order(spark, odd_dir):
     assert retail.user_profile_sql(spark, odd_dir).collect() == retail.user_profile(spark, odd_dir).collect()
+
+
+def test_spend_quantiles_are_within_rank_error(spark, odd_dir):
+    import bisect
+
+    spends = sorted(
+        r.total_spent
+        for r in retail.user_profile(spark, odd_dir).collect()
+        if r.last_order_date is not None
+    )
+    n = len(spends)
+    got = sorted((r.percentile, r.total_spent) for r in retail.approx_spend_quantiles(spark, odd_dir).collect())
+    assert [p for p, _ in got] == [0.5, 0.9, 0.99]
+    assert [v for _, v in got] == sorted(v for _, v in got)
+    for p, value in got:
+        low, high = bisect.bisect_left(spends, value), bisect.bisect_right(spends, value)
+        assert low - 0.01 * n <= p * n <= high + 0.01 * n
