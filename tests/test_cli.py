@@ -29,3 +29,15 @@ def test_writes_csv(spark, small_dir):
     out = new_work_dir(spark, "cli-csv")
     main(["user_profile", small_dir, out, "--format", "csv"], spark=spark)
     assert rows_of(csv.read_csv(spark, out, schemas.PROFILE)) == rows_of(retail.user_profile(spark, small_dir))
+
+
+def test_parameters_are_typed_and_checked(spark, small_dir):
+    import pytest
+
+    from basketry.__main__ import _convert
+    from basketry.plans import retail, text
+
+    assert _convert(retail.user_category_share, ["min_share=0.25"]) == {"min_share": 0.25}
+    assert _convert(text.word_count_text_files, ["normalized=true"]) == {"normalized": True}
+    with pytest.raises(SystemExit):
+        main(["top_words", small_dir, new_work_dir(spark, "cli-bad"), "--param", "size=3"], spark=spark)
