@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import contamination, language, near_duplicates, toxicity
+from basketry.llm import byte_bpe, contamination, language, near_duplicates, secrets, sharding, toxicity
+from basketry.sources.storage import cut_lineage
 from basketry.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -51,3 +52,55 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.filter(~_held_out()))
     found = language.identify(docs, model, ["doc_id"])
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of what they decode to."""
+    ranks = byte_bpe.read_ranks()
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks, ["doc_id"])
+    return byte_bpe.decode(encoded, ranks, digests=True)
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets by kind, as counts and as lists of their places."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in ("assign", "access", "hex")),
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
+#: Shards that the documents lie in, by id, and shards that they are moved to.
+OLD_SHARDS, NEW_SHARDS = 16, 24
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place after the move from 16 shards to 24 of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(OLD_SHARDS)).cast("int").alias("old_shard"),
+    )
+    moved = sharding.reshard(cut_lineage(docs), "doc_id", "size", "old_shard", NEW_SHARDS)
+    return moved.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        F.col("new_shard").alias("shard"),
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "old_shard",
+    )

@@ -58,6 +58,11 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def column(self) -> pa.Array:
+        """The texts as an Arrow array again."""
+        buffers = [None, pa.py_buffer(np.ascontiguousarray(self.offsets, np.int64)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_string(), len(self), buffers)
+
     def words(self, separators: np.ndarray) -> Words:
         """The maximal runs of bytes that are not separators; a word never spans two texts."""
         inside = ~separators[self.data]
