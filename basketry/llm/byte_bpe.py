@@ -4,7 +4,7 @@ A text is split into pieces by the vocabulary's pattern, and each piece is encod
 itself. Documents are dealt into blocks. Each block asks for its distinct pieces; the
 pieces of all blocks meet by hash, where each is encoded once; and the answers go back to
 the block, which puts the ids in the places where the pieces stood. So the text crosses
-the network once, and besides it only distinct pieces and their ids do.
+the network once, and besides it only distinct pieces and their ids do, all compressed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from zstandard import compress, decompress
 
 from basketry.llm.text_arrays import Texts, Words, text_blocks, word_hashes
 
@@ -115,21 +116,40 @@ def _group_of(hashes: np.ndarray, groups: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
 
 
-def _asked(texts: pa.Table, groups: int) -> pa.Table:
+def _packed(rows: pa.RecordBatch) -> pa.Table:
+    """The rows of each block as one compressed value."""
+    blocks, at = np.unique(rows["block"].to_numpy(), return_inverse=True)
+    values = []
+    for i in range(len(blocks)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as out:
+            out.write_batch(rows.take(pa.array(np.flatnonzero(at == i))))
+        values.append(compress(sink.getvalue()))
+    return pa.table({"block": blocks.astype(np.int32), "rows": pa.array(values, pa.binary())})
+
+
+def _unpacked(packed: pa.Table) -> Iterator[pa.RecordBatch]:
+    for value in packed["rows"]:
+        yield from pa.ipc.open_stream(decompress(value.as_py()))
+
+
+def _asked(packed: pa.Table, groups: int) -> pa.Table:
     """A block's distinct pieces, sorted by hash, as one row for each group."""
     found: list[np.ndarray] = [np.zeros(0, np.uint64)]
     pieces: list[np.ndarray] = [np.zeros(0, object)]
-    for block in text_blocks(texts["text"]):
-        words = split_pieces(block)
-        hashes, at = np.unique(word_hashes(block.data, words), return_index=True)
-        data = block.data.tobytes()
-        found.append(hashes)
-        pieces.append(np.array([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())], object))
-    hashes, at = np.unique(np.concatenate(found), return_index=True)
-    distinct = np.concatenate(pieces)[at]
-    group, cuts = np.unique(_group_of(hashes, groups), return_index=True)
-    joined = [_BETWEEN.join(part) for part in np.split(distinct, cuts)[1:]]
-    return pa.table({"block": pa.array([texts["block"][0].as_py()] * len(group), pa.int32()), "at": group.astype(np.int32), "pieces": joined})
+    for rows in _unpacked(packed):
+        for block in text_blocks(rows["text"]):
+            words = split_pieces(block)
+            hashes, at = np.unique(word_hashes(block.data, words), return_index=True)
+            fresh = ~np.isin(hashes, found[0], assume_unique=True)
+            data, at = block.data.tobytes(), at[fresh]
+            found[0] = np.concatenate([found[0], hashes[fresh]])
+            pieces.append(np.array([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())], object))
+    order = np.argsort(found[0])
+    group, cuts = np.unique(_group_of(found[0][order], groups), return_index=True)
+    joined = [compress(_BETWEEN.join(part)) for part in np.split(np.concatenate(pieces)[order], cuts)[1:]]
+    block = np.full(len(group), packed["block"][0].as_py(), np.int32)
+    return pa.table({"block": block, "at": group.astype(np.int32), "pieces": pa.array(joined, pa.binary())})
 
 
 def _answered(asked: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
@@ -140,30 +160,34 @@ def _answered(asked: pa.Table, ranks: dict[bytes, int]) -> pa.Table:
     answers = []
     for joined in asked["pieces"]:
         ids: list[int] = []
-        for piece in joined.as_py().split(_BETWEEN):
+        for piece in decompress(joined.as_py()).split(_BETWEEN):
             if (own := known.get(piece)) is None:
                 own = known[piece] = [*encode(piece.decode()), free]
             ids += own
-        answers.append(np.array(ids, kind).tobytes())
+        answers.append(compress(np.array(ids, kind).tobytes()))
     return pa.table({"block": asked["block"], "at": asked["at"], "ids": pa.array(answers, pa.binary())})
 
 
-def _assembled(texts: pa.Table, answers: pa.Table, ranks: dict[bytes, int]) -> pa.Array:
-    """The ids of each text of a block, its pieces' ids in the order of the pieces."""
+def _assembled(packed: pa.Table, answers: pa.Table, ranks: dict[bytes, int]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows of a block with the ids of their texts: those of the pieces, in the order of the pieces."""
     kind, free = _id_type(ranks)
-    ids = np.frombuffer(b"".join(answers.sort_by("at")["ids"].to_pylist()), kind)
+    ids = np.frombuffer(b"".join(decompress(a) for a in answers.sort_by("at")["ids"].to_pylist()), kind)
     ends = np.flatnonzero(ids == free)
     begins = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
-    blocks = [(split, word_hashes(block.data, split)) for block in text_blocks(texts["text"]) for split in [split_pieces(block)]]
-    distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes in blocks)]))
     parts = []
-    for split, hashes in blocks:
+    for rows in _unpacked(packed):
+        for block in text_blocks(rows["text"]):
+            split = split_pieces(block)
+            parts.append((rows.slice(block.first_row, len(block)), split.offsets, word_hashes(block.data, split)))
+    distinct = np.zeros(0, np.uint64)
+    for _, _, hashes in parts:
+        distinct = np.union1d(distinct, hashes)
+    for rows, offsets, hashes in parts:
         piece = np.searchsorted(distinct, hashes)
         sizes = ends[piece] - begins[piece]
         before = np.concatenate([[0], np.cumsum(sizes)])
         take = np.repeat(begins[piece] - before[:-1], sizes) + np.arange(before[-1])
-        parts.append(pa.ListArray.from_arrays(before[split.offsets].astype(np.int32), ids[take].astype(np.int32)))
-    return pa.chunked_array(parts, pa.list_(pa.int32()))
+        yield rows, pa.ListArray.from_arrays(before[offsets].astype(np.int32), ids[take].astype(np.int32))
 
 
 def encode(
@@ -181,16 +205,20 @@ def encode(
     columns = [F.col(f"`{c}`").alias(n) for c, n in zip(kept, names)]
     dealt = docs.select(*columns, F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("text", *_hashable(dealt, names)), F.lit(blocks)).cast("int"))
-    dealt = dealt.repartition(blocks, "block")
+    schema = ", ".join([*(f"{n} {dealt.schema[n].dataType.simpleString()}" for n in names), "tokens array<int>"])
     shared = spark.sparkContext.broadcast(ranks)
 
-    asked = dealt.groupBy("block").applyInArrow(lambda t: _asked(t, blocks), "block int, at int, pieces binary")
-    answers = asked.groupBy("at").applyInArrow(lambda t: _answered(t, shared.value), "block int, at int, ids binary")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield from _packed(rows).to_batches()
 
-    def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        return texts.select(names).append_column("tokens", _assembled(texts, answers, shared.value))
+    def assemble(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        parts = _assembled(packed, answers, shared.value)
+        return pa.concat_tables(pa.table([*rows.columns[: len(names)], tokens], [*names, "tokens"]) for rows, tokens in parts)
 
-    schema = ", ".join([*(f"{n} {dealt.schema[n].dataType.simpleString()}" for n in names), "tokens array<int>"])
+    dealt = dealt.mapInArrow(pack, "block int, rows binary").repartition(blocks, "block")
+    asked = dealt.groupBy("block").applyInArrow(lambda t: _asked(t, blocks), "block int, at int, pieces binary")
+    answers = asked.groupBy("at").applyInArrow(lambda t: _answered(t, shared.value), "block int, at int, ids binary")
     found = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
     return found.select(*(F.col(n).alias(c) for n, c in zip(names, kept)), "tokens")
 
