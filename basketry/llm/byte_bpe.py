@@ -106,6 +106,10 @@ class _Vocabulary:
 _BETWEEN = b"\xff"
 
 
+#: Texts decoded at once, to hold few of them in memory.
+_ROWS_DECODED = 200
+
+
 def _id_type(ranks: dict[bytes, int]) -> tuple[np.dtype, int]:
     free = max(ranks.values()) + 1
     return np.min_scalar_type(free), free
@@ -239,7 +243,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], digests: bool = False) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _Vocabulary(shared.value).tokens
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS_DECODED) for b in batches for i in range(0, b.num_rows, _ROWS_DECODED)):
             lists = batch.column(len(kept))
             ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy())
             rows = np.split(ids, ends[:-1]) if len(ends) else []

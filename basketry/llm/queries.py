@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, contamination, language, near_duplicates, secrets, sharding, toxicity
+from basketry.llm import (
+    byte_bpe,
+    contamination,
+    language,
+    licenses,
+    near_duplicates,
+    quality,
+    secrets,
+    sharding,
+    surrogates,
+    toxicity,
+)
 from basketry.sources.storage import cut_lineage
 from basketry.sources.tables import read_table
 
@@ -104,3 +115,23 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "old_shard",
     )
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"), ["doc_id"])
+    names = F.array_sort(F.array_distinct(F.transform("licenses", lambda found: found["license"])))
+    return found.select("doc_id", F.size("licenses").alias("n_notices"), names.alias("names"), "licenses")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality counts, and whether it is kept."""
+    judged = quality.judge(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "lang", "source")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str, secret_key: str = "documents") -> DataFrame:
+    """Every document with surrogates in place of personal data. Pass a ``secret_key`` of your own."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.pseudonymize(docs, secret_key)
