@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from basketry.functions.text import as_column
 
 # One field per match over the line with a comma put in front: the comma, then
-# either a quoted field that ends at a comma or the end of the line, or any run of
-# non-commas. Every match consumes its comma, so no match is empty and an empty
-# first field is kept.
-FIELD = r'\G,("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# either a quoted field or any run of non-commas. A quote that is never closed takes
+# in the rest of the line. Every match consumes its comma, so no match is empty and an
+# empty first field is kept.
+FIELD = r'\G,("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
 
 # An optional minus and ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 # Exactly four, two and two ASCII digits separated by hyphens.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def without_carriage_return(line: str | Column) -> Column:
     """The line without one trailing carriage return (part of a CR LF break)."""
-    return F.regexp_replace(as_column(line), "\r$", "")
+    return F.regexp_replace(as_column(line), r"\r\z", "")
 
 
 def split_fields(line: str | Column) -> Column:
@@ -37,7 +37,7 @@ def split_fields(line: str | Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A quoted field without its quotes and with doubled quotes made single."""
-    quoted = field.rlike(r'(?s)^".*"$')
+    quoted = field.rlike(r'(?s)\A".*"\z')
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from basketry.operators import order_csv
 from basketry.operators.joins import bounded
+from basketry.sources.storage import is_missing
 
 _LEDGER = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("run_id", T.StringType())]
@@ -32,7 +33,9 @@ _LEDGER = T.StructType(
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 

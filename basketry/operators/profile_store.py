@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from basketry.operators import pricing, profiles
 from basketry.operators.joins import bounded
 from basketry.sources.schemas import PROFILE_COLUMNS
+from basketry.sources.storage import is_missing
 
 BUCKETS = 64
 
@@ -58,13 +59,20 @@ def _manifest(spark: SparkSession, store: str) -> list[tuple[int, str]]:
     """``(bucket, version)`` pairs of the latest committed run; empty for a new store."""
     try:
         runs = spark.read.parquet(f"{store}/manifest")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return []
     latest = runs.agg(F.max("run")).first()[0]
     rows = runs.where(F.col("run") == F.lit(latest)).select("bucket", "version").collect()
     return [(r.bucket, r.version) for r in rows]
 
 
+def exists(spark: SparkSession, store: str) -> bool:
+    """True once a run has been committed to ``store``."""
+    return bool(_manifest(spark, store))
+
+
 _STATE_SCHEMA = (
     "user_id string, category string, category_count long, counted_orders long, "
     "spend_cents long, last_order_date date, v string, bucket int"
@@ -158,7 +166,9 @@ def folded_files(spark: SparkSession, store: str) -> DataFrame:
     try:
         ledger = spark.read.parquet(f"{store}/ledger")
         committed = spark.read.parquet(f"{store}/manifest").select("run").distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], "file_path string")
     return ledger.join(bounded(committed), "run", "left_semi").select("file_path")
 

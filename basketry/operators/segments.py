@@ -4,19 +4,20 @@ Features are ``log1p`` of the three profile metrics (spend is heavy tailed and
 a reseller account would otherwise pull a centre of its own), standardized to
 unit variance. Identical profiles may come as one row with a weight. MLlib's
 k-means runs Lloyd iterations as distributed aggregations until the centres move
-less than ``tolerance``; only the k centres travel to the driver. Segment ids are renumbered by centre spend, so segment 0 is the
-lowest-spending group whatever order the algorithm found the clusters in.
+less than ``tolerance``; only the k centres travel to the driver. Segment ids are
+renumbered by centre spend, so segment 0 is the lowest-spending group whatever order
+the algorithm found the clusters in.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.profiles import expand_copies
+from basketry.sources.storage import cut_lineage
 
 FEATURES = ["total_orders", "total_spent", "avg_order_value"]
 
@@ -25,7 +26,7 @@ def customer_segments(
     profiles: DataFrame,
     k: int = 4,
     seed: int = 7,
-    max_iter: int = 50,
+    max_iter: int = 1000,
     tolerance: float = 1e-4,
     weight: str | None = None,
 ) -> DataFrame:
@@ -33,14 +34,14 @@ def customer_segments(
 
     With ``weight`` (a count of identical profiles, such as ``copies``), each row
     stands for that many profiles in the scaling and the clustering, and is
-    repeated that many times in the result.
+    repeated that many times in the result. Raises if the centres still move after
+    ``max_iter`` iterations. The profiles are computed once and stored.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    logged = profiles.select(
-        "user_id",
-        *FEATURES,
+    stored = cut_lineage(profiles.select("user_id", *FEATURES, *([weight] if weight else [])))
+    logged = stored.select(
+        "*",
         w.alias("_w"),
-        *([F.col(weight)] if weight else []),
         *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_log_{c}") for c in FEATURES],
     )
     # Weighted mean and standard deviation of each feature: one row to the driver.
@@ -56,11 +57,13 @@ def customer_segments(
         scaled_cols.append(((F.col(f"_log_{c}") - F.lit(mean)) / F.lit(spread)).alias(f"_z_{c}"))
     scaled = VectorAssembler(inputCols=[f"_z_{c}" for c in FEATURES], outputCol="_features").transform(
         logged.select("*", *scaled_cols)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=tolerance, featuresCol="_features",
         predictionCol="_cluster", weightCol="_w",
     ).fit(scaled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the segments' centres still move after {max_iter} iterations")
     clustered = model.transform(scaled)
     # One row per cluster: renumber clusters by their mean spend.
     order = [
@@ -71,12 +74,10 @@ def customer_segments(
         .collect()
     ]
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    # The cache only served the iterations; the result recomputes the cheap scaling.
-    scaled.unpersist()
     labelled = clustered.select(
         "user_id",
         *FEATURES,
         relabel[F.col("_cluster")].cast("int").alias("segment"),
         *([F.col(weight).alias("copies")] if weight else []),
     )
-    return expand_copies(labelled) if weight else labelled
+    return expand_copies(labelled, spread=True) if weight else labelled

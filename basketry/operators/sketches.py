@@ -3,27 +3,23 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a 1%
   relative standard deviation, well inside a 5% error budget.
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
-* Frequent words use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-  Summaries", PODS 2012). Occurrences are first counted per input partition and
-  word inside the JVM (map-side combining), then every partition folds those
-  weighted pairs into at most ``capacity`` counters, batch by batch, and the
-  summaries are added up with an ordinary aggregation. Each counter under-counts
-  by at most ``N / (capacity + 1)`` in total, where ``N`` is the number of words.
+* Frequent words use Spark's frequent-items sketch (``approx_top_k``), which keeps a
+  fixed number of counters and is combined before the shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
+# The sketch may be off by a few times one over its counters; this leaves a margin.
+_COUNTERS_PER_ERROR = 10
+
 
 def approx_distinct(df: DataFrame, column: str, alias: str) -> DataFrame:
     """One row: estimated number of distinct non-null values of ``column``, as double."""
@@ -51,37 +47,6 @@ def approx_quantiles(
     )
 
 
-_SUMMARY = T.StructType(
-    [T.StructField("word", T.StringType()), T.StructField("counter", T.LongType())]
-)
-
-
-def _summarize(capacity: int):
-    """Per-partition Misra-Gries summary; self-contained so it ships to workers by value."""
-
-    def shrink(summary: pd.Series) -> pd.Series:
-        # Subtract the (capacity+1)-th largest counter and keep the positive ones.
-        if len(summary) <= capacity:
-            return summary
-        cut = summary.nlargest(capacity + 1).iloc[-1]
-        reduced = summary - cut
-        return reduced[reduced > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            weights = batch.groupby("word")["n"].sum()
-            seen += int(weights.sum())
-            summary = shrink(summary.add(weights, fill_value=0))
-        out = pd.DataFrame({"word": summary.index.astype(object), "counter": summary.astype("int64").values})
-        # A row without a word carries the number of words this partition saw.
-        total = pd.DataFrame({"word": [None], "counter": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
-
 def frequent_items(words: DataFrame, k: int, max_error: float) -> DataFrame:
     """``(word, est_count)`` for the ``k`` words with the largest estimated counts.
 
@@ -89,19 +54,6 @@ def frequent_items(words: DataFrame, k: int, max_error: float) -> DataFrame:
     ``max_error * N`` of the exact counts, and every word whose count exceeds the
     k-th largest count by more than ``2 * max_error * N`` is returned.
     """
-    capacity = int(math.ceil(1.0 / max_error))
-    weighted = words.groupBy(F.spark_partition_id().alias("_part"), "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    summaries = weighted.select("word", "n").mapInPandas(_summarize(capacity), _SUMMARY)
-    merged = summaries.groupBy("word").agg(F.sum("counter").alias("counter"))
-    top = merged.where(F.col("word").isNotNull()).orderBy(
-        F.col("counter").desc(), F.col("word").asc()
-    ).limit(k)
-    # The k candidates plus the one row holding N; the frame below sees k + 1 rows.
-    both = top.unionByName(merged.where(F.col("word").isNull()))
-    total = F.max(F.when(F.col("word").isNull(), F.col("counter"))).over(Window.partitionBy())
-    with_total = both.withColumn("n", total).where(F.col("word").isNotNull())
-    # Summed counters under-count by at most N / (capacity + 1); centre the estimate.
-    shift = F.col("n").cast("double") / F.lit(2.0 * (capacity + 1))
-    return with_total.select("word", (F.col("counter").cast("double") + shift).alias("est_count"))
+    counters = max(k, math.ceil(_COUNTERS_PER_ERROR / max_error))
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {counters})").alias("top"))
+    return top.select(F.inline("top").alias("word", "n")).select("word", F.col("n").cast("double").alias("est_count"))

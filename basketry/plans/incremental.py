@@ -12,14 +12,15 @@ from basketry.sources.storage import new_work_dir
 def user_profile_incremental(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stores the profile over the order lines table, then folds in the raw order files.
 
-    The raw files are parsed like the batch parser (bad fields null) and folded
-    in once; a second fold finds every file in the ledger and changes nothing.
+    Only the first run on a ``store`` takes the order lines table; later ones go on from
+    what is stored and fold in the files that are new. The raw files are parsed like the
+    batch parser (bad fields null), and each is folded in once.
     """
     target = store or new_work_dir(spark, "profile-store")
     users = tables.read_users(spark, data_dir)
     products = tables.read_products(spark, data_dir)
-    profile_store.initialize(spark, target, users, products, tables.read_order_lines(spark, data_dir))
+    if not profile_store.exists(spark, target):
+        profile_store.initialize(spark, target, users, products, tables.read_order_lines(spark, data_dir))
     new_lines = order_csv.parse_order_lines(tables.spread(tables.read_order_csv(spark, data_dir)))
     profile_store.fold(spark, target, users, products, new_lines)
-    profile_store.fold(spark, target, users, products, new_lines)
     return profile_store.current(spark, target)

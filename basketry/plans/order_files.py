@@ -79,12 +79,14 @@ def write_shop_csv(users: DataFrame, products: DataFrame, orders: DataFrame, roo
 def run_user_profile_job(spark: SparkSession, data_path: str, preview_rows: int = 20) -> DataFrame:
     """The profile job as shipped: read the three CSV folders under ``data_path`` and profile.
 
-    Prints a preview of the first ``preview_rows`` profiles and returns all of them.
+    Prints five rows of each input and the first ``preview_rows`` profiles, and returns all
+    profiles.
     """
     users, products, orders = read_shop_csv(spark, data_path)
-    profile = profiles.user_profiles(users, products, orders)
-    profile.show(preview_rows, truncate=False)
-    return profile
+    for table in (users, products, orders):
+        table.show(5, truncate=False)
+    profiles.first_profiles(users, products, orders, preview_rows).show(preview_rows, truncate=False)
+    return profiles.user_profiles(users, products, orders)
 
 
 def priced_csv_lines(spark: SparkSession, data_path: str) -> DataFrame:

@@ -1,36 +1,41 @@
 """Streaming jobs over the text feed table, run to the end of the available data.
 
-Each job streams the ``texts`` Parquet table of ``data_dir``, keeps its state
-and per-batch output in a fresh folder under the shared work folder, and returns
-the final table read from that output.
+Each job streams the ``texts`` Parquet table of ``data_dir`` (one file, or a folder that
+new files are added to), keeps its state and output in the folder ``work``, and
+returns the final table read from that output. A later call with the same ``work`` takes
+up where the last one stopped. Without ``work`` a call starts afresh in a new folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.sources.storage import new_work_dir
+from basketry.sources.storage import is_folder, new_work_dir
+from basketry.sources.tables import table_path
 from basketry.streaming import word_counts
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = table_path(data_dir, "texts")
+    if is_folder(spark, table):
+        return word_counts.text_stream(spark, table)
     return word_counts.text_stream(spark, data_dir, file_glob="texts.parquet")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str, normalized: bool = True) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, normalized: bool = True, work: str | None = None) -> DataFrame:
     """Final running counts of normalized words after consuming the whole feed."""
-    work = new_work_dir(spark, "stream-word-count")
+    work = work or new_work_dir(spark, "stream-word-count")
     word_counts.run_word_count(_feed(spark, data_dir), f"{work}/out", f"{work}/checkpoint", normalized)
     return word_counts.final_counts(spark, f"{work}/out")
 
 
-def stream_word_count_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count_exact(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Final running counts of exact tokens after consuming the whole feed."""
-    return stream_word_count(spark, data_dir, normalized=False)
+    return stream_word_count(spark, data_dir, normalized=False, work=work)
 
 
-def stream_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_changes(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Daily change feed of the normalized word counts over the whole feed."""
-    work = new_work_dir(spark, "stream-word-changes")
+    work = work or new_work_dir(spark, "stream-word-changes")
     word_counts.run_word_changes(_feed(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
     return word_counts.word_changes(spark, f"{work}/out")

@@ -60,7 +60,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent normalized words from mergeable Misra-Gries summaries."""
+    """The ``k`` most frequent normalized words from a frequent-items sketch."""
     occurrences = words.normalized_words(_texts(spark, data_dir))
     return sketches.frequent_items(occurrences, k, max_error=0.0005)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -42,6 +43,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/basketry/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because nothing was written at its path yet, not for any other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder, in whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and return the stored copy."""
     shared_root(df.sparkSession)

@@ -33,8 +33,10 @@ def raw_file_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(folder)
+    # Spark gives paths in URL form, where a blank is %20 and a plus stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.regexp_extract(
-        F.col("_metadata.file_path"), re.escape(_path_only(folder)) + "/(.*)$", 1
+        path, re.escape(_path_only(folder)) + "/(.*)$", 1
     )
     return files.select(relative.alias("file_path"), F.col("value").alias("text"))
 

@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.sources.storage import is_missing
+
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -47,11 +49,13 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
-def batch_writer(output_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function storing each batch under its own id, replacing a replay."""
+def batch_writer(
+    output_dir: str, reduce: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each batch, after ``reduce``, under its own id, replacing a replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        (reduce(batch) if reduce else batch).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
     return write
 
@@ -61,9 +65,11 @@ def run_to_end(
     output_dir: str,
     checkpoint_dir: str,
     output_mode: str = "update",
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Runs a streaming DataFrame over everything available now, then returns.
 
+    ``reduce`` is applied to each micro-batch by itself before it is stored.
     A later call with the same checkpoint resumes where this one stopped.
     """
     spark = updates.sparkSession
@@ -71,7 +77,7 @@ def run_to_end(
         query = (
             updates.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(batch_writer(output_dir))
+            .foreachBatch(batch_writer(output_dir, reduce))
             .trigger(availableNow=True)
             .start()
         )
@@ -82,7 +88,9 @@ def stored_batches(spark: SparkSession, output_dir: str) -> DataFrame | None:
     """All stored batches with their ``batch_id``; None before the first batch."""
     try:
         return spark.read.parquet(output_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 

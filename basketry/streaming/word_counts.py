@@ -3,11 +3,10 @@
 * Running counts: one counter per word, never expiring, no window or event time,
   so late rows count like any other. Each micro-batch emits the counters it
   changed (``update`` mode); the final table is the latest value per word.
-* Daily change feed: counts per ``(UTC day of received_at, word)`` from a one-day
-  event-time window. The watermark on ``received_at`` lets Spark drop a day's
-  state once the feed has moved past it, so state stays bounded by the open
-  days. The previous and new running counts are a running sum per word over the
-  stored days, computed when the feed is read.
+* Daily change feed: every micro-batch is counted by itself, per UTC day of
+  ``received_at`` and word, and the counts are added up when the feed is read. No
+  state is kept, so a day may arrive late, in parts or out of order. The previous
+  and new running counts are a running sum per word over the days.
 """
 
 from __future__ import annotations
@@ -48,34 +47,22 @@ def final_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return runner.latest_per_key(batches, ["word"]).select("word", "count")
 
 
-def daily_counts(texts: DataFrame, late_after: str = "1 day") -> DataFrame:
-    """Streaming ``(window_start, batch_date, word, n)``: words per UTC day of ``received_at``.
+def daily_counts(texts: DataFrame) -> DataFrame:
+    """``(batch_date, word, n)``: normalized words per UTC day of ``received_at``.
 
     ``received_at`` is a UTC wall clock without zone, so its date is the UTC day
-    whatever the session time zone. Watermarks need a zoned timestamp; the
-    one-day window over the zoned copy only serves to expire old state, and a day
-    that straddles two windows is summed when the feed is read.
+    whatever the session time zone.
     """
-    timed = texts.select(
-        F.col("received_at").cast("timestamp").alias("event_time"),
-        F.to_date("received_at").alias("batch_date"),
-        "text",
-    ).withWatermark("event_time", late_after)
-    exploded = timed.select(
-        "event_time", "batch_date", F.explode(words.tx.split_unicode(F.lower("text"))).alias("token")
+    exploded = texts.select(
+        F.to_date("received_at").alias("batch_date"), F.explode(words.tx.split_unicode(F.lower("text"))).alias("token")
     )
-    cleaned = exploded.select(
-        "event_time", "batch_date", F.btrim("token", F.lit(words.tx.END_PUNCTUATION)).alias("word")
-    ).where(F.col("word") != "")
-    per_day = cleaned.groupBy(F.window("event_time", "1 day"), "batch_date", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return per_day.select(F.col("window.start").alias("window_start"), "batch_date", "word", "n")
+    cleaned = exploded.select("batch_date", F.btrim("token", F.lit(words.tx.END_PUNCTUATION)).alias("word"))
+    return cleaned.where(F.col("word") != "").groupBy("batch_date", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_word_changes(texts: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Consumes everything available in ``texts`` and stores each batch's day counts."""
-    runner.run_to_end(daily_counts(texts), output_dir, checkpoint_dir)
+    """Consumes everything available in ``texts`` and stores each micro-batch's day counts."""
+    runner.run_to_end(texts.select("received_at", "text"), output_dir, checkpoint_dir, "append", daily_counts)
 
 
 def word_changes(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -85,8 +72,7 @@ def word_changes(spark: SparkSession, output_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "batch_date date, word string, previous_count long, count long"
         )
-    latest = runner.latest_per_key(batches, ["window_start", "batch_date", "word"])
-    per_day = latest.groupBy("batch_date", "word").agg(F.sum("n").alias("n"))
+    per_day = batches.groupBy("batch_date", "word").agg(F.sum("n").alias("n"))
     so_far = Window.partitionBy("word").orderBy("batch_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -126,3 +126,34 @@ def test_batch_that_dies_midway_is_replayed_once(spark, small_dir):
     feed = word_counts.text_stream(spark, f"{work}/source", "*.parquet", files_per_batch=1)
     word_counts.run_word_count(feed, out, checkpoint)
     assert rows_of(word_counts.final_counts(spark, out)) == rows_of(text.word_count_normalized(spark, small_dir))
+
+
+def test_feeds_in_a_folder_are_read_out_of_order_and_resumed(spark, odd_dir, tmp_path):
+    """Files that arrive newest first, some of them after the first call, all count once."""
+    texts = spark.read.parquet(f"{odd_dir}/texts.parquet")
+    table = f"{tmp_path}/texts.parquet"
+    early = F.col("received_at") < "2023-06-01"
+    calls = {
+        "counts": lambda: streams.stream_word_count(spark, str(tmp_path), work=f"{tmp_path}/counts"),
+        "changes": lambda: streams.stream_word_changes(spark, str(tmp_path), work=f"{tmp_path}/changes"),
+    }
+    for part in (~early, early):
+        part_rows = texts.where(part)
+        assert part_rows.count()
+        part_rows.repartition(2).write.mode("append").parquet(table)
+        results = {name: call() for name, call in calls.items()}
+    assert rows_of(results["counts"]) == rows_of(text.word_count_normalized(spark, odd_dir))
+    assert rows_of(results["changes"]) == rows_of(streams.stream_word_changes(spark, odd_dir))
+
+
+def test_stored_profile_survives_later_runs(spark, odd_dir):
+    store = new_work_dir(spark, "store-again")
+    first = rows_of(incremental.user_profile_incremental(spark, odd_dir, store))
+    assert rows_of(incremental.user_profile_incremental(spark, odd_dir, store)) == first
+
+
+def test_damaged_manifest_is_not_taken_for_a_new_store(spark, small_dir, tmp_path):
+    (tmp_path / "manifest").mkdir()
+    (tmp_path / "manifest" / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        incremental.user_profile_incremental(spark, small_dir, str(tmp_path))

@@ -84,16 +84,16 @@ def _df(spark, values):
 
 WORD_CASES = [
     (False, [""], {}),
-    (False, ["hello world hello"], {"hello": 2, "world": 1}),
-    (False, ["Hello world! HELLO Python."], {"Hello": 1, "world!": 1, "HELLO": 1, "Python.": 1}),
-    (False, ["word  another   word"], {"word": 2, "another": 1}),
+    (False, ["tea or coffee or tea"], {"tea": 2, "or": 2, "coffee": 1}),
+    (False, ["Rain? rain, RAIN"], {"Rain?": 1, "rain,": 1, "RAIN": 1}),
+    (False, ["  left    right left "], {"left": 2, "right": 1}),
     (False, [None], {}),
     (False, [" \ta\u000bb\n"], {"a": 1, "b": 1}),
     (False, ["a\u00a0b"], {"a\u00a0b": 1}),
     (True, [""], {}),
-    (True, ["hello world hello flink"], {"hello": 2, "world": 1, "flink": 1}),
-    (True, ["Hello Flink! HELLO Python."], {"hello": 2, "flink": 1, "python": 1}),
-    (True, ["word  another   word\nnew  line word"], {"word": 3, "another": 1, "new": 1, "line": 1}),
+    (True, ["tea or coffee or tea"], {"tea": 2, "or": 2, "coffee": 1}),
+    (True, ["Rain? rain, RAIN !Sun."], {"rain": 3, "sun": 1}),
+    (True, ["left   right\n\tleft\r\n up"], {"left": 2, "right": 1, "up": 1}),
     (True, ["a\u00a0b\u001fa\u3000B"], {"a": 2, "b": 2}),
     (True, ["... ?!\n \n"], {}),
     (True, ["?!U.S.A., (Hi) it's;"], {"u.s.a": 1, "(hi)": 1, "it's;": 1}),
