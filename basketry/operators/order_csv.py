@@ -99,3 +99,23 @@ def lines_of_files(files: DataFrame, path_column: str = "file_path", text_column
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def lines_by_export_day(raw: DataFrame) -> DataFrame:
+    """Data lines of every export file, valid and quarantined, with the day in its path.
+
+    The day is the first path part of the form ``dt=yyyy-MM-dd``; files without data
+    lines are listed with zeros.
+    """
+    checked = checked_lines(raw).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("reason").alias("quarantined")
+    )
+    files = raw.select("file_path").distinct().join(checked, "file_path", "left").na.fill(0, ["lines", "quarantined"])
+    day = F.regexp_extract("file_path", r"(?:\A|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?=/|\z)", 1)
+    return files.select(
+        cf.parse_iso_date(day).alias("export_day"),
+        "file_path",
+        "lines",
+        (F.col("lines") - F.col("quarantined")).alias("valid"),
+        "quarantined",
+    )

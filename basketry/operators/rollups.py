@@ -89,3 +89,37 @@ def category_monthly_revenue(priced: DataFrame) -> DataFrame:
         _revenue(F.sum("amount_cents")).alias("revenue"),
         F.count_distinct("user_id").alias("buyers"),
     )
+
+
+def cohort_retention(priced: DataFrame) -> DataFrame:
+    """Buyers by the month of their first line: how many buy in each later month, and their spend.
+
+    Lines without buyer or date are left out. Lines are summed per buyer and month before
+    anything else, so a hot buyer becomes one row a month.
+    """
+    dated = priced.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+    active = dated.groupBy("user_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("amount_cents").alias("cents"))
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    months = active.withColumn("cohort", first).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), _revenue(F.sum("cents")).alias("revenue")
+    )
+    founders = F.max(F.when(F.col("month") == F.col("cohort"), F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return months.select("cohort", "month", founders.alias("cohort_size"), "buyers", "revenue")
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their lift: how much likelier than by chance.
+
+    A product counts once per order. Lines without order or product are left out.
+    """
+    held = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    held = held.select("order_id", "product_id").distinct()
+    orders = held.agg(F.count_distinct("order_id")).first()[0]
+    sizes = held.groupBy("product_id").count()
+    left, right = (held.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
+    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    for x in "ab":
+        pairs = pairs.join(sizes.select(F.col("product_id").alias(f"product_{x}"), F.col("count").alias(f"orders_{x}")), f"product_{x}")
+    lift = F.col("orders_together") * F.lit(float(orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -18,6 +18,11 @@ def order_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_csv.parse_order_lines(_raw_lines(spark, data_dir))
 
 
+def order_lines_by_export_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines delivered, valid and quarantined per export file, with its export day."""
+    return order_csv.lines_by_export_day(_raw_lines(spark, data_dir))
+
+
 def order_csv_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Failing raw order lines with their first failed check, stored as a quarantine table."""
     target = output or new_work_dir(spark, "order-quarantine")

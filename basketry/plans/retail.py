@@ -252,3 +252,13 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
 def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units, revenue and distinct buyers per product category and calendar month."""
     return rollups.category_monthly_revenue(_priced(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers by month of first purchase: how many come back in each later month, and their spend."""
+    return rollups.cohort_retention(_priced(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products found in the same orders, with how much more often than by chance."""
+    return rollups.products_bought_together(tables.read_order_lines(spark, data_dir))

@@ -270,3 +270,28 @@ SELECT category, CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*
        COUNT(DISTINCT user_id) AS buyers
 FROM priced WHERE order_date IS NOT NULL GROUP BY 1, 2"""
 )
+
+COHORT_RETENTION = (
+    "WITH "
+    + _PRICED.format(lines="order_lines", products="products")
+    + """,
+dated AS (
+  SELECT user_id, CAST(date_trunc('month', order_date) AS DATE) AS month, amount_cents
+  FROM priced WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+first AS (SELECT user_id, MIN(month) AS cohort FROM dated GROUP BY user_id),
+sizes AS (SELECT cohort, COUNT(*) AS cohort_size FROM first GROUP BY cohort)
+SELECT cohort, month, ANY_VALUE(cohort_size) AS cohort_size, COUNT(DISTINCT user_id) AS buyers,
+       CAST(COALESCE(SUM(amount_cents), 0) AS DOUBLE) / CAST(100 AS DOUBLE) AS revenue
+FROM dated JOIN first USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+)
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH held AS (
+  SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sizes AS (SELECT product_id, COUNT(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM held) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sizes a ON a.product_id = product_a JOIN sizes b ON b.product_id = product_b"""

@@ -145,3 +145,25 @@ def test_ingest_twice_adds_lines_once(spark, small_dir):
     assert ingest.quarantined_lines(spark, table_dir).count() == order_csv.quarantine(
         order_csv.checked_lines(raw)
     ).count()
+
+
+def test_open_quotes_and_doubled_carriage_returns(spark):
+    # Made-up lines: a quote that is never closed, two carriage returns, one inside a quoted number.
+    lines = ["header", '"o1,u1,p1,3,2023-01-02', "o2,u2,p2,3,2023-01-02\r\r", 'o3,u3,p3,"3\r",2023-01-02', "o4,u4,p4,3,2023-01-02\r"]
+    raw = spark.createDataFrame([("f.csv", i + 1, x) for i, x in enumerate(lines)], "file_path string, line_no int, line string")
+    reasons = {r.line_no: r.reason for r in order_csv.checked_lines(raw).collect()}
+    assert reasons == {2: "field_count", 3: "bad_date", 4: "bad_quantity", 5: None}
+
+
+def test_lines_by_export_day(spark, odd_dir):
+    rows = order_files.order_lines_by_export_day(spark, odd_dir).collect()
+    raw = spark.read.parquet(f"{odd_dir}/order_csv.parquet").collect()
+    checks = [(r.file_path, py_check(r.file_path, r.line_no, r.line)) for r in raw]
+    lines = Counter(path for path, out in checks if out)
+    failing = Counter(path for path, out in checks if out and out[1])
+    assert {(r.file_path, r.lines, r.valid, r.quarantined) for r in rows} == {
+        (path, lines[path], lines[path] - failing[path], failing[path]) for path in {r.file_path for r in raw}
+    }
+    assert all(f"dt={r.export_day}/" in r.file_path for r in rows)
+    made_up = spark.createDataFrame([("a/dt=2023-02-30/x", 1, "h"), ("xdt=2023-02-01/x", 1, "h")], "file_path string, line_no int, line string")
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in order_csv.lines_by_export_day(made_up).collect()] == [(None, 0, 0, 0)] * 2

@@ -28,6 +28,8 @@ CASES = [
     (retail.dimension_key_check, retail_sql.DIMENSION_KEY_CHECK),
     (retail.orphan_order_lines, retail_sql.ORPHAN_ORDER_LINES),
     (retail.category_revenue_by_month, retail_sql.CATEGORY_REVENUE_BY_MONTH),
+    (retail.cohort_retention, retail_sql.COHORT_RETENTION),
+    (retail.products_bought_together, retail_sql.PRODUCTS_BOUGHT_TOGETHER),
 ]
 
 
@@ -69,3 +71,11 @@ def test_spend_quantiles_are_within_rank_error(spark, odd_dir):
     for p, value in got:
         low, high = bisect.bisect_left(spends, value), bisect.bisect_right(spends, value)
         assert low - 0.01 * n <= p * n <= high + 0.01 * n
+
+
+def test_estimated_buyers_are_within_five_percent(spark, medium_dir):
+    exact = {r.category: r.buyers for r in retail.category_revenue(spark, medium_dir).collect()}
+    rows = retail.approx_buyers_per_category(spark, medium_dir)
+    estimate = {r[0]: r[1] for r in rows.select("category", rows.columns[1]).collect()}
+    assert set(estimate) <= set(exact)
+    assert all(abs(estimate[c] - exact[c]) <= 0.05 * exact[c] for c in estimate)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketry.operators.segments import customer_segments
 from basketry.plans import retail
 
@@ -37,3 +39,10 @@ def test_weights_equal_repeated_rows(spark):
     assert len(got) == 20 * 3 + 20
     assert {r.segment for r in got if r.user_id.startswith("a")} == {0}
     assert {r.segment for r in got if r.user_id.startswith("b")} == {1}
+
+
+def test_too_few_iterations_are_reported(spark):
+    rows = [(f"u{i}", i % 17, float(i * i % 991), float(i % 31)) for i in range(300)]
+    profiles = spark.createDataFrame(rows, "user_id string, total_orders long, total_spent double, avg_order_value double")
+    with pytest.raises(RuntimeError, match="still move after 1 "):
+        customer_segments(profiles, max_iter=1)

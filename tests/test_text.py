@@ -183,6 +183,6 @@ def test_spread_keeps_rows(spark, small_dir):
 def test_text_table_feeds_word_counts(spark):
     from basketry.sources.text_files import text_table
 
-    df = text_table(spark, "Hello world! HELLO Python.", None)
+    df = text_table(spark, "Snow, snow! SNOW Ice.", None)
     assert [r.id for r in df.collect()] == [1, 2]
-    assert dict(words.word_count(df, normalized=True).collect()) == {"hello": 2, "world": 1, "python": 1}
+    assert dict(words.word_count(df, normalized=True).collect()) == {"snow": 3, "ice": 1}
