@@ -24,8 +24,8 @@ TOXIC_FROM = 0.3
 
 
 def _held_out() -> Column:
-    """A quarter of the documents, kept from every model so that its answers can be judged."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """A quarter of the documents, kept from every model so that its answers can be judged; none without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,10 +125,14 @@ def reshard(
     """Add ``new_shard`` (0 to ``shards`` - 1) and ``slot``, the row's number in it, from 0 without gaps.
 
     ``old_shard`` numbers the present shards from 0. Without ``capacities``, the new shards
-    get nearly equal bytes. Rows with equal keys move together. ``rows`` is read twice.
+    get nearly equal bytes. Rows with equal keys move together. Rows without an old shard
+    are placed as if they came from shard 0, and a null size counts as 0. ``rows`` is read
+    twice.
     """
-    rows = rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(BLOCKS_PER_SHARD)).cast("int"))
-    stats = rows.groupBy(F.col(old_shard).alias("old"), "_block").agg(F.sum(size).alias("size"), F.count("*").alias("n")).collect()
+    block = F.pmod(F.xxhash64(key), F.lit(BLOCKS_PER_SHARD)).cast("int")
+    rows = rows.withColumns({"_from": F.coalesce(F.col(old_shard), F.lit(0)), "_block": block})
+    bytes_ = F.coalesce(F.sum(size), F.lit(0)).alias("size")
+    stats = rows.groupBy(F.col("_from").alias("old"), "_block").agg(bytes_, F.count("*").alias("n")).collect()
     sizes = {(r.old, r["_block"]): r["size"] for r in stats}
     placed = place_blocks(sizes, capacities or even_capacities(sum(sizes.values()), shards), costs)
     counts = {(r.old, r["_block"]): r.n for r in stats}
@@ -137,21 +141,22 @@ def reshard(
         plan.append((*block, shard, before[shard]))
         before[shard] += counts[block]
     plan = rows.sparkSession.createDataFrame(plan, "_old int, _number int, new_shard int, _before long")
-    number = F.row_number().over(Window.partitionBy(old_shard, "_block").orderBy(key, size))
+    number = F.row_number().over(Window.partitionBy("_from", "_block").orderBy(key, size))
     moved = rows.withColumn("_row", number).drop("new_shard", "slot").join(
-        F.broadcast(plan), (F.col(old_shard) == F.col("_old")) & (F.col("_block") == F.col("_number"))
+        F.broadcast(plan), (F.col("_from") == F.col("_old")) & (F.col("_block") == F.col("_number"))
     )
     slot = F.col("_before") + F.col("_row") - 1
-    return moved.withColumn("slot", slot).drop("_block", "_old", "_number", "_row", "_before")
+    return moved.withColumn("slot", slot).drop("_from", "_block", "_old", "_number", "_row", "_before")
 
 
 def rewrite_shards(moved: DataFrame, old_shard: str, folder: str) -> list[int]:
     """Write the shards whose rows changed to ``folder``, one ``new_shard=<n>`` folder each, and name them.
 
-    ``moved`` comes from ``reshard``. All other shards keep their files.
+    ``moved`` comes from ``reshard``. All other shards keep their files. A row without an old
+    shard is new to the one it goes to.
     """
     moved = cut_lineage(moved)
-    out = moved.filter(F.col(old_shard) != F.col("new_shard")).select(F.explode(F.array(old_shard, "new_shard")).alias("s"))
-    changed = sorted(r.s for r in out.distinct().collect())
+    out = moved.filter(~F.col(old_shard).eqNullSafe(F.col("new_shard"))).select(F.explode(F.array(old_shard, "new_shard")).alias("s"))
+    changed = sorted(r.s for r in out.dropna().distinct().collect())
     moved.filter(F.col("new_shard").isin(changed)).write.partitionBy("new_shard").parquet(folder)
     return changed

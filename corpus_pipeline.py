@@ -7,6 +7,7 @@ documents with their usual columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,17 @@ SECRET_MARK = "[secret]"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Stored rows with a number each, as ``doc_id`` may be null or repeated."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    """Rows with a mark each in ``_row``, as ``doc_id`` may be null or repeated.
+
+    The mark is the row's place in its file, which every scan finds again, even if executors
+    were lost in between and the files are split in another way. Rows that don't come
+    straight from files are numbered.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.withColumn("_row", F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row")))
+    except AnalysisException:
+        return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -37,3 +37,20 @@ def test_run_and_odd_rows(spark, odd_dir, odd_docs, no_docs):
             out = stage(spark, docs, odd_dir)
             assert out.columns == docs.columns + ["tokens"] * (name == "tokens")
             assert out.count() <= docs.count()
+
+
+def test_dropped_rows_are_the_same_however_files_are_split(spark, odd_docs, tmp_path):
+    """A row keeps its mark when a later scan reads its file in other parts."""
+    path = str(tmp_path / "docs")
+    odd_docs.write.parquet(path)
+    marks = []
+    for size in ("128m", "1k"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = corpus_pipeline._numbered(spark.read.parquet(path)).select("doc_id", "text", "_row").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert len({r["_row"] for r in rows}) == len(rows)
+        marks.append({(r["_row"], r.doc_id, r.text) for r in rows})
+    assert marks[0] == marks[1]

@@ -62,3 +62,17 @@ def test_odd_rows_and_rewritten_files(spark, tmp_path):
     assert moved.count() == 400
     assert {os.path.basename(p) for p in (tmp_path / "new").glob("new_shard=*")} == {f"new_shard={i}" for i in changed}
     assert reshard(rows.limit(0), "key", "size", "old", 3).count() == 0
+
+
+def test_rows_without_shard_or_size_are_placed_and_written(spark, tmp_path):
+    rows = [(i, None if i % 7 == 0 else 10, None if i % 5 == 0 else i % 3) for i in range(300)]
+    moved = reshard(spark.createDataFrame(rows, "key int, size long, old int"), "key", "size", "old", 3)
+    assert sorted(r.key for r in moved.collect()) == list(range(300))
+    changed = rewrite_shards(moved, "old", str(tmp_path / "new"))
+    assert {r.new_shard for r in moved.filter("old is null").collect()} <= set(changed)
+    assert reshard(spark.createDataFrame([(1, None, None)], "key int, size long, old int"), "key", "size", "old", 2).count() == 1
+
+
+def test_documents_without_an_id_have_a_shard(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sharded_documents(spark, str(tmp_path)).filter("shard between 0 and 23").count() == odd_docs.count()
