@@ -1,30 +1,25 @@
 """A stored customer profile table kept current by folding in new order lines.
 
-Layout of a store folder:
-
-* ``state/v=<run>/bucket=<b>/`` - per ``(user_id, category)`` statistics (lines,
-  counted orders, spend in cents, latest date) of the users hashed to bucket b;
-* ``profile/v=<run>/bucket=<b>/`` - the profile rows of the users rows in bucket b;
-* ``ledger/run=<run>/`` - the order files a run folded in;
-* ``manifest/run=<run>/`` - which version holds each bucket after the run.
-
-A fold aggregates only the new lines, merges them into the state of the buckets
-they touch, and rewrites the state and profile rows of those buckets alone;
-untouched buckets keep their files. The statistics are sums, counts and maxima,
-so merging gives exactly what a full recomputation would. The manifest is
-written last and is the commit: a run that dies earlier leaves nothing visible,
-and the next run folds its files again. Runs are named so they sort in time.
-
-Each bucket is written by one task, so a bucket is the unit of rewriting and of
-file count: choose ``buckets`` so that one bucket's state stays a comfortable task
-size (a few hundred megabytes). A store keeps the bucket count it was created with.
+Every run adds its own files to the store folder and leaves older ones as they are:
+
+* ``state/run=<run>/`` - per ``(user_id, category)`` statistics (lines, counted orders,
+  spend in cents, latest date) of the lines that the run took in;
+* ``touched/run=<run>/`` - the users with new lines, or whose users rows changed;
+* ``profile/run=<run>/`` - the profile rows of those users, which replace their older ones;
+* ``ledger/run=<run>/`` - the order files that the run folded in;
+* ``manifest/run=<run>/`` - the runs that make up the store after this one.
+
+The statistics are sums, counts and maxima, so adding them up over the runs gives exactly
+what a full recomputation would. The manifest is written last and is the commit: a run
+that dies earlier leaves nothing visible, and the next run folds its files again. Runs are
+named so they sort in time. After ``MOST_RUNS`` of them, the store is written anew as one,
+so reading doesn't slow down with its age.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,131 +28,89 @@ from pyspark.sql import functions as F
 from basketry.operators import pricing, profiles
 from basketry.operators.joins import bounded
 from basketry.sources.schemas import PROFILE_COLUMNS
-from basketry.sources.storage import is_missing
+from basketry.sources.storage import cut_lineage, is_missing
 
-BUCKETS = 64
-
-_STATE_COLUMNS = [
-    "user_id",
-    "category",
-    "category_count",
-    "counted_orders",
-    "spend_cents",
-    "last_order_date",
-]
-
-
-def _bucket(column: str = "user_id", buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+MOST_RUNS = 16
 
 
 def _new_run() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _manifest(spark: SparkSession, store: str) -> list[tuple[int, str]]:
-    """``(bucket, version)`` pairs of the latest committed run; empty for a new store."""
+def live_runs(spark: SparkSession, store: str) -> list[str]:
+    """The runs that make up the store, oldest first; none for a new store."""
     try:
-        runs = spark.read.parquet(f"{store}/manifest")
+        commits = spark.read.parquet(f"{store}/manifest")
     except AnalysisException as error:
         if not is_missing(error):
             raise
         return []
-    latest = runs.agg(F.max("run")).first()[0]
-    rows = runs.where(F.col("run") == F.lit(latest)).select("bucket", "version").collect()
-    return [(r.bucket, r.version) for r in rows]
+    latest = commits.agg(F.max("run")).first()[0]
+    return sorted(r.live for r in commits.where(F.col("run") == F.lit(latest)).select("live").collect())
 
 
 def exists(spark: SparkSession, store: str) -> bool:
     """True once a run has been committed to ``store``."""
-    return bool(_manifest(spark, store))
-
-
-_STATE_SCHEMA = (
-    "user_id string, category string, category_count long, counted_orders long, "
-    "spend_cents long, last_order_date date, v string, bucket int"
-)
-_PROFILE_SCHEMA = (
-    "user_id string, name string, age int, city string, total_orders long, total_spent double, "
-    "avg_order_value double, favorite_category string, last_order_date date, copies long, "
-    "v string, bucket int"
-)
-
-
-def _read_buckets(
-    spark: SparkSession,
-    store: str,
-    kind: str,
-    schema: str,
-    manifest: list[tuple[int, str]],
-    buckets: set[int] | None = None,
-) -> DataFrame:
-    """Rows of the manifest's version of each wanted bucket; empty buckets hold no files."""
-    wanted: dict[str, list[int]] = {}
-    for bucket, version in manifest:
-        if buckets is None or bucket in buckets:
-            wanted.setdefault(version, []).append(bucket)
-    folders = [f"{store}/{kind}/v={version}" for version in sorted(wanted)]
-    stored = spark.read.schema(schema).option("basePath", f"{store}/{kind}").parquet(*folders)
-    chosen = [
-        (F.col("v") == F.lit(version)) & F.col("bucket").isin(sorted(bs)) for version, bs in wanted.items()
-    ]
-    return stored.where(reduce(lambda a, b: a | b, chosen))
-
-
-def _write_buckets(df: DataFrame, store: str, kind: str, run: str) -> None:
-    clustered = df.repartition("bucket")
-    clustered.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/{kind}/v={run}")
-
-
-def _commit(spark: SparkSession, store: str, run: str, manifest: dict[int, str], files: DataFrame | None) -> None:
-    if files is not None:
-        files.select("file_path").distinct().write.mode("overwrite").parquet(f"{store}/ledger/run={run}")
-    rows = [(b, v) for b, v in sorted(manifest.items())]
-    spark.createDataFrame(rows, "bucket int, version string").write.mode("overwrite").parquet(
-        f"{store}/manifest/run={run}"
+    return bool(live_runs(spark, store))
+
+
+def _read(spark: SparkSession, store: str, kind: str, runs: list[str]) -> DataFrame:
+    return spark.read.option("basePath", f"{store}/{kind}").parquet(*(f"{store}/{kind}/run={run}" for run in runs))
+
+
+def _commit(spark: SparkSession, store: str, run: str, live: list[str]) -> None:
+    spark.range(1).select(F.explode(F.array(*map(F.lit, live))).alias("live")).write.parquet(f"{store}/manifest/run={run}")
+
+
+def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``user_id`` is among ``users``; null is an id like any other."""
+    wanted = bounded(users.select(F.col("user_id").alias("_wanted")))
+    return rows.join(wanted, F.col("user_id").eqNullSafe(F.col("_wanted")), "left_semi")
+
+
+def _line_state(lines: DataFrame, products: DataFrame) -> DataFrame:
+    return profiles.category_stats(pricing.priced_lines(lines.where(F.col("user_id").isNotNull()), products))
+
+
+def _summed(state: DataFrame) -> DataFrame:
+    """The statistics of several runs as one row for each user and category."""
+    return state.groupBy("user_id", "category").agg(
+        F.sum("category_count").alias("category_count"),
+        F.sum("counted_orders").alias("counted_orders"),
+        F.sum("spend_cents").alias("spend_cents"),
+        F.max("last_order_date").alias("last_order_date"),
     )
 
 
-def _profiles_for(users: DataFrame, state: DataFrame) -> DataFrame:
+def _profile_groups(users: DataFrame, state: DataFrame) -> DataFrame:
     """Profile rows per distinct users row, with ``copies``; restored when the store is read."""
-    stats = profiles.user_stats(state)
-    joined = profiles.collapse_copies(users).join(stats, "user_id", "left")
-    filled = joined.select(
-        "bucket",
-        "user_id",
-        "name",
-        "age",
-        "city",
-        F.coalesce("total_orders", F.lit(0).cast("long")).alias("total_orders"),
-        F.coalesce("spend_cents", F.lit(0).cast("long")).alias("spend_cents"),
-        "favorite_category",
-        "last_order_date",
-        "copies",
-    )
-    return profiles.with_amounts(filled).select("bucket", *PROFILE_COLUMNS, "copies")
+    return profiles.groups_from_stats(users, profiles.user_stats(state)).select(*PROFILE_COLUMNS, "copies")
+
 
+def _stored_groups(spark: SparkSession, store: str, runs: list[str]) -> DataFrame:
+    """Every user's profile rows from the newest run that touched the user."""
+    rows = _read(spark, store, "profile", runs)
+    if len(runs) > 1:
+        touched = _read(spark, store, "touched", runs[1:])
+        newest = touched.groupBy(F.col("user_id").alias("_user")).agg(F.max("run").alias("_newest"))
+        rows = rows.join(bounded(newest), F.col("user_id").eqNullSafe(F.col("_user")), "left")
+        rows = rows.where(F.col("_newest").isNull() | (F.col("_newest") == F.col("run")))
+    return rows.select(*PROFILE_COLUMNS, "copies")
 
-def _line_state(lines: DataFrame, products: DataFrame, buckets: int) -> DataFrame:
-    priced = pricing.priced_lines(lines.where(F.col("user_id").isNotNull()), products)
-    return profiles.category_stats(priced).withColumn("bucket", _bucket(buckets=buckets))
 
+def _changed_users(users: DataFrame, stored: DataFrame) -> DataFrame:
+    """Ids whose users rows are not those that the stored profiles were made from."""
+    now = profiles.collapse_copies(users)
+    both = now.withColumn("side", F.lit(1)).unionByName(stored.select(now.columns).withColumn("side", F.lit(-1)))
+    return both.groupBy(now.columns).agg(F.sum("side").alias("side")).where("side != 0").select("user_id")
 
-def initialize(
-    spark: SparkSession,
-    store: str,
-    users: DataFrame,
-    products: DataFrame,
-    lines: DataFrame,
-    buckets: int = BUCKETS,
-) -> str:
-    """Stores the profile over ``lines`` as the first version of every bucket."""
+
+def initialize(spark: SparkSession, store: str, users: DataFrame, products: DataFrame, lines: DataFrame) -> str:
+    """Stores the profile over ``lines`` as the first run."""
     run = _new_run()
-    _write_buckets(_line_state(lines, products, buckets), store, "state", run)
-    state = spark.read.schema(_STATE_SCHEMA).option("basePath", f"{store}/state").parquet(f"{store}/state/v={run}")
-    bucketed_users = users.withColumn("bucket", _bucket(buckets=buckets))
-    _write_buckets(_profiles_for(bucketed_users, state), store, "profile", run)
-    _commit(spark, store, run, {b: run for b in range(buckets)}, None)
+    _line_state(lines, products).write.parquet(f"{store}/state/run={run}")
+    _profile_groups(users, _read(spark, store, "state", [run])).write.parquet(f"{store}/profile/run={run}")
+    _commit(spark, store, run, [run])
     return run
 
 
@@ -173,56 +126,41 @@ def folded_files(spark: SparkSession, store: str) -> DataFrame:
     return ledger.join(bounded(committed), "run", "left_semi").select("file_path")
 
 
-def fold(
-    spark: SparkSession, store: str, users: DataFrame, products: DataFrame, new_lines: DataFrame
-) -> str | None:
-    """Folds order lines of files not yet in the ledger into the store; returns the run or None.
+def fold(spark: SparkSession, store: str, users: DataFrame, products: DataFrame, new_lines: DataFrame) -> str | None:
+    """Folds in order lines of files not yet in the ledger, and users rows that changed; returns the run or None.
 
-    ``new_lines`` holds parsed order lines with their ``file_path``.
+    ``new_lines`` holds parsed order lines with their ``file_path``. Only the profiles of
+    users with new lines or changed rows are written.
     """
-    manifest = dict(_manifest(spark, store))
-    run = _new_run()
-    # The new lines are stored once, so checking, aggregating and listing their
-    # files read that copy instead of parsing the input again.
-    incoming = f"{store}/incoming/run={run}"
-    new_lines.join(bounded(folded_files(spark, store)), "file_path", "left_anti").write.mode(
-        "overwrite"
-    ).parquet(incoming)
-    fresh = spark.read.parquet(incoming)
-    if fresh.limit(1).count() == 0:
+    runs, run = live_runs(spark, store), _new_run()
+    # Stored once, so that aggregating the new lines and listing their files don't parse them again.
+    fresh = cut_lineage(new_lines.join(bounded(folded_files(spark, store)), "file_path", "left_anti"))
+    added = cut_lineage(_line_state(fresh, products))
+    changed = _changed_users(users, _stored_groups(spark, store, runs))
+    touched = cut_lineage(added.select("user_id").union(changed).distinct())
+    if fresh.isEmpty() and touched.isEmpty():
         return None
-    buckets = len(manifest)
-    delta = _line_state(fresh, products, buckets)
-    staged = f"{store}/delta/run={run}"
-    delta.write.mode("overwrite").parquet(staged)
-    delta = spark.read.parquet(staged)
-    touched = {r.bucket for r in delta.select("bucket").distinct().collect()}
-    if touched:
-        old_state = _read_buckets(spark, store, "state", _STATE_SCHEMA, list(manifest.items()), touched)
-        merged = (
-            old_state.select(*_STATE_COLUMNS, "bucket")
-            .unionByName(delta.select(*_STATE_COLUMNS, "bucket"))
-            .groupBy("bucket", "user_id", "category")
-            .agg(
-                F.sum("category_count").alias("category_count"),
-                F.sum("counted_orders").alias("counted_orders"),
-                F.sum("spend_cents").alias("spend_cents"),
-                F.max("last_order_date").alias("last_order_date"),
-            )
-        )
-        _write_buckets(merged, store, "state", run)
-        state = spark.read.schema(_STATE_SCHEMA).option("basePath", f"{store}/state").parquet(
-            f"{store}/state/v={run}"
-        )
-        touched_users = users.withColumn("bucket", _bucket(buckets=buckets)).where(F.col("bucket").isin(sorted(touched)))
-        _write_buckets(_profiles_for(touched_users, state), store, "profile", run)
-        for b in touched:
-            manifest[b] = run
-    _commit(spark, store, run, manifest, fresh)
+    added.write.parquet(f"{store}/state/run={run}")
+    touched.write.parquet(f"{store}/touched/run={run}")
+    runs = [*runs, run]
+    state = _summed(_of_users(_read(spark, store, "state", runs), touched))
+    _profile_groups(_of_users(users, touched), state).write.parquet(f"{store}/profile/run={run}")
+    fresh.select("file_path").distinct().write.parquet(f"{store}/ledger/run={run}")
+    _commit(spark, store, run, runs)
+    if len(runs) > MOST_RUNS:
+        compact(spark, store)
+    return run
+
+
+def compact(spark: SparkSession, store: str) -> str:
+    """Writes what all runs hold together as a single new run."""
+    runs, run = live_runs(spark, store), _new_run()
+    _summed(_read(spark, store, "state", runs)).write.parquet(f"{store}/state/run={run}")
+    _stored_groups(spark, store, runs).write.parquet(f"{store}/profile/run={run}")
+    _commit(spark, store, run, [run])
     return run
 
 
 def current(spark: SparkSession, store: str) -> DataFrame:
     """The stored profile table, ordered by ``user_id`` with nulls first."""
-    stored = _read_buckets(spark, store, "profile", _PROFILE_SCHEMA, _manifest(spark, store))
-    return profiles.expand_copies(stored.select(*PROFILE_COLUMNS, "copies"), profiles.profile_order())
+    return profiles.expand_copies(_stored_groups(spark, store, live_runs(spark, store)), profiles.profile_order())

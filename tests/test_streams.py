@@ -80,20 +80,35 @@ def test_incremental_profile_equals_full_recompute(spark, request, folder):
     assert rows_of(got) == rows_of(expected)
 
 
-def test_fold_rewrites_only_touched_buckets(spark, small_dir):
+def test_fold_writes_only_touched_users(spark, odd_dir):
+    """One new file, then changed, new and removed users rows, then one run instead of many."""
     store = new_work_dir(spark, "store-test")
-    users = tables.read_users(spark, small_dir)
-    products = tables.read_products(spark, small_dir)
-    lines = tables.read_order_lines(spark, small_dir)
-    first = profile_store.initialize(spark, store, users, products, lines)
-    one_user = lines.where(F.col("user_id").isNotNull()).limit(1).collect()[0].user_id
-    new = lines.where(F.col("user_id") == one_user).limit(3).withColumn("file_path", F.lit("f1.csv"))
+    users, products = tables.read_users(spark, odd_dir), tables.read_products(spark, odd_dir)
+    lines = tables.read_order_lines(spark, odd_dir)
+    profile_store.initialize(spark, store, users, products, lines)
+    buyer, moved, gone = sorted(r.user_id for r in users.select("user_id").dropna().distinct().limit(3).collect())
+    product = products.where("price is not null and product_id is not null").first().product_id
+    new = spark.createDataFrame([("new-1", buyer, product, 2, None, "f1.csv")], "order_id string, user_id string, product_id string, quantity int, order_date date, file_path string")
+
     run = profile_store.fold(spark, store, users, products, new)
-    versions = dict(profile_store._manifest(spark, store))
-    assert sorted(set(versions.values())) == sorted({first, run})
-    assert sum(1 for v in versions.values() if v == run) == 1
+    written = spark.read.parquet(f"{store}/profile/run={run}")
+    assert {r.user_id for r in written.collect()} == {buyer}
     assert profile_store.fold(spark, store, users, products, new) is None
 
+    city = F.when(F.col("user_id") == moved, F.lit("Elsewhere")).otherwise(F.col("city"))
+    later = users.where(~F.col("user_id").eqNullSafe(F.lit(gone))).withColumn("city", city)
+    later = later.unionByName(spark.createDataFrame([("just-joined", "New", 30, "Here")], users.schema))
+    run = profile_store.fold(spark, store, later, products, new)
+    assert {r.user_id for r in spark.read.parquet(f"{store}/touched/run={run}").collect()} == {moved, gone, "just-joined"}
+    expected = rows_of(profiles.user_profiles(later, products, lines.unionByName(new.drop("file_path"))))
+    assert rows_of(profile_store.current(spark, store)) == expected
+
+    assert len(profile_store.live_runs(spark, store)) == 3
+    compacted = profile_store.compact(spark, store)
+    assert profile_store.live_runs(spark, store) == [compacted]
+    assert rows_of(profile_store.current(spark, store)) == expected
+    assert profile_store.fold(spark, store, later, products, new) is None
+
 
 def test_batch_that_dies_midway_is_replayed_once(spark, small_dir):
     from pyspark.errors import StreamingQueryException
