@@ -1,7 +1,7 @@
-"""Streaming jobs over the text feed table, run to the end of the available data.
+"""Streaming jobs, run to the end of the available data.
 
-Each job streams the ``texts`` Parquet table of ``data_dir`` (one file, or a folder that
-new files are added to), keeps its state and output in the folder ``work``, and
+Each job streams a Parquet table of ``data_dir`` (one file, or a folder that new files are
+added to) or a folder of order export files, keeps its state and output in the folder ``work``, and
 returns the final table read from that output. A later call with the same ``work`` takes
 up where the last one stopped. Without ``work`` a call starts afresh in a new folder.
 """
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.sources.storage import is_folder, new_work_dir
-from basketry.sources.tables import table_path
-from basketry.streaming import word_counts
+from basketry.sources.tables import read_products, read_users, table_path
+from basketry.streaming import order_ingest, profiles, word_counts
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,20 @@ def stream_word_changes(spark: SparkSession, data_dir: str, work: str | None = N
     work = work or new_work_dir(spark, "stream-word-changes")
     word_counts.run_word_changes(_feed(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
     return word_counts.word_changes(spark, f"{work}/out")
+
+
+def stream_user_profile(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Customer profiles after consuming all order lines, over the users and products as they are now."""
+    work = work or new_work_dir(spark, "stream-user-profile")
+    table = table_path(data_dir, "order_lines")
+    source = (table, "*") if is_folder(spark, table) else (data_dir, "order_lines.parquet")
+    lines = profiles.order_line_stream(spark, *source)
+    profiles.run_profile_state(lines, read_products(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return profiles.current_profiles(spark, read_users(spark, data_dir), f"{work}/out")
+
+
+def stream_order_csv_ingest(spark: SparkSession, folder: str, work: str | None = None, status: str = "valid") -> DataFrame:
+    """Order lines of all export files in ``folder``; with ``status`` ``quarantine``, the lines that fail a check."""
+    work = work or new_work_dir(spark, "stream-order-ingest")
+    order_ingest.run_order_ingest(order_ingest.raw_file_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return order_ingest.ingested(spark, f"{work}/out", status)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import order_csv, profile_store, profiles
-from basketry.plans import incremental, streams, text
+from basketry.plans import incremental, retail, streams, text
 from basketry.sources import tables
 from basketry.sources.storage import new_work_dir
 from basketry.streaming import word_counts
@@ -172,3 +172,17 @@ def test_damaged_manifest_is_not_taken_for_a_new_store(spark, small_dir, tmp_pat
     (tmp_path / "manifest" / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
         incremental.user_profile_incremental(spark, small_dir, str(tmp_path))
+
+
+def test_profile_and_ingest_jobs_resume(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        got = streams.stream_user_profile(spark, odd_dir, f"{tmp_path}/profile")
+        assert rows_of(got) == rows_of(retail.user_profile(spark, odd_dir))
+    (tmp_path / "files").mkdir()
+    for n in (1, 2):
+        lines = ["order_id,user_id,product_id,quantity,order_date", f"o{n},u1,p1,3,2023-01-0{n}", "not an order"]
+        (tmp_path / "files" / f"{n}.csv").write_text("\n".join(lines))
+        got = streams.stream_order_csv_ingest(spark, f"{tmp_path}/files", f"{tmp_path}/ingest")
+        assert sorted(r.order_id for r in got.collect()) == ["o1", "o2"][:n]
+    failed = streams.stream_order_csv_ingest(spark, f"{tmp_path}/files", f"{tmp_path}/ingest", "quarantine")
+    assert failed.count() == 2
