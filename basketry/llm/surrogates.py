@@ -7,6 +7,8 @@ traced back, and with it a later run gives the same ones.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ LETTERS = {
     "Greek": ("βγδζθκλμνπρστφ", "αειου", "α", "ς"),
 }
 
-_ROUNDS = 30
+#: Draws that keep a value's length. Later ones are longer, each more than the one before.
+_SAME_LENGTH = 8
 
 
 def _titled(gender: str) -> str:
@@ -66,42 +69,58 @@ def _pick(letters: str, roll: Column) -> Column:
 
 
 def _disguised(value: Column, kind: Column, digest: Column) -> Column:
-    """``value`` with other digits and letters, of the same script and case; all else stays."""
+    """``value`` with other digits and letters, of the same script and case; all else stays.
+
+    Letters of scripts not in ``LETTERS`` become Latin ones.
+    """
     plain = F.lower(value)
     names = kind.isin("surname", *TITLES)
 
     def letter(i: Column) -> Column:
         old = F.substr(plain, i, F.lit(1))
         roll = F.conv(F.substr(digest, (i * 2) % 126 + 1, F.lit(2)), 16, 10).cast("int")
-        new = F.when(old.between("0", "9"), _pick("0123456789", roll))
-        for script, (consonants, vowels, female, male) in LETTERS.items():
+        digit = _pick("0123456789", roll)
+        new = F.when(old.between("0", "9"), digit)
+        for letters, (consonants, vowels, female, male) in [*((f"Is{script}", own) for script, own in LETTERS.items()), ("L", LETTERS["Latin"])]:
             last = (i == F.length(value)) & names
             chosen = F.when(last & (kind == "female"), F.lit(female)).when(last & (kind == "male"), F.lit(male))
             chosen = chosen.when(i % 2 == 0, _pick(vowels, roll)).otherwise(_pick(consonants, roll))
-            new = new.when(old.rlike(rf"^\p{{Is{script}}}$"), chosen)
-        new = new.otherwise(old)
+            new = new.when(old.rlike(rf"^\p{{{letters}}}$"), chosen)
+        new = new.when(old.rlike(r"^\p{N}$"), digit).otherwise(old)
         return F.when(F.substr(value, i, F.lit(1)) == old, new).otherwise(F.upper(new))
 
     return F.when(value == "", value).otherwise(F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), letter), ""))
 
 
+def _lengthened(value: Column, kind: Column, more: int) -> Column:
+    """``value`` with ``more`` letters or digits at its end; in an address, the last ``more`` numbers get three digits."""
+    numbers = F.transform(F.split(value, r"\."), lambda n, i: F.when(i >= 4 - more, F.rpad(n, 3, "0")).otherwise(n))
+    last = F.lower(F.regexp_extract(value, r"\p{L}(?=\P{L}*$)", 0))
+    longer = F.when(kind == "address", F.array_join(numbers, ".")).when(kind.isin("surname", *TITLES), F.concat(value, F.repeat(last, more)))
+    return longer.otherwise(F.concat(value, F.lit("0" * more)))
+
+
 def _candidate(key: str, turn: int) -> Column:
     """A surrogate for ``value``. Addresses at one host stay together, and top-level domains and country codes stay."""
     value, kind = F.col("value"), F.col("kind")
+    more = max(0, turn + 1 - _SAME_LENGTH)
+
+    def longer(part: Column) -> Column:
+        return _lengthened(part, kind, more) if more else part
 
     def digest(part: Column, turn: int) -> Column:
         return F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(turn)), part), 256).cast("string")
 
     host = F.regexp_extract(value, r"@(.*)\.[^.]*$", 1)
     mail = F.concat(
-        _disguised(F.substring_index(value, "@", 1), kind, F.repeat(digest(value, turn), 2)),
+        _disguised(longer(F.substring_index(value, "@", 1)), kind, F.repeat(digest(value, turn), 2)),
         F.lit("@"),
         _disguised(host, kind, F.repeat(digest(host, 0), 2)),
         F.lit("."),
         F.substring_index(value, ".", -1),
     )
     code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (-])", 0)
-    rest = _disguised(F.substr(value, F.length(code) + 1), kind, F.repeat(digest(value, turn), 2))
+    rest = _disguised(longer(F.substr(value, F.length(code) + 1)), kind, F.repeat(digest(value, turn), 2))
     return F.when(kind == "email", mail).otherwise(F.concat(code, rest))
 
 
@@ -109,12 +128,13 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     """One row for each distinct ``value`` of ``values`` (with ``kind``): ``value`` and ``surrogate``.
 
     A candidate that another value has, or that is itself a value, is drawn anew, until all
-    differ. A value found as several kinds counts as the first of them. Raises if there are
-    more values of a form than the form can tell apart.
+    differ. Where a form has too few free ones left, surrogates grow longer than their values
+    with each draw, so every value gets one. A value found as several kinds counts as the
+    first of them.
     """
     values = cut_lineage(values.groupBy("value").agg(F.min("kind").alias("kind")))
     done, open_ = None, values
-    for turn in range(_ROUNDS):
+    for turn in count():
         drawn = open_.withColumn("surrogate", _candidate(key, turn))
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy("value")) == 1
         drawn = drawn.withColumn("first", first).join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
@@ -124,7 +144,6 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         open_ = cut_lineage(values.join(done, "value", "left_anti"))
         if open_.isEmpty():
             return done
-    raise ValueError(f"no distinct surrogates after {_ROUNDS} draws, for example for values of kind {open_.first().kind}")
 
 
 def pseudonymize(docs: DataFrame, secret_key: str, key: str = "doc_id", text: str = "text") -> DataFrame:

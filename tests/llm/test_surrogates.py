@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from basketry.llm.surrogates import pseudonymize, surrogates
@@ -41,8 +40,20 @@ def test_no_two_values_share_a_surrogate(spark):
     old, new = {r["value"] for r in rows}, {r.surrogate for r in rows}
     assert len(old) == len(new) == 700 and not old & new
     digits = spark.createDataFrame([(str(i), "number") for i in range(10)], "value string, kind string")
-    with pytest.raises(ValueError, match="no distinct surrogates"):
-        surrogates(digits, "k")
+    new = {r.surrogate for r in surrogates(digits, "k").collect()}
+    assert len(new) == 10 and all(re.fullmatch(r"\d{2,}", n) for n in new)
+
+
+def test_short_forms_never_run_out(spark):
+    names = "Al Ed Li Jo Cy Bo Ty Oz Om Ib Ib Ig Ug Ace Aj Xi Yu Wu Ив Ян Ավ".split()
+    texts = replaced(spark, *(f"Mr {name} Smith" for name in names), "Write to 李@李.example.com")
+    given = dict(zip(names, (re.fullmatch(r"Mr (\w+) \w+", t)[1] for t in texts)))
+    assert len(set(given.values())) == len(given) and not set(given.values()) & set(names)
+    assert all(re.search("[oн]$", new) for new in given.values())
+    assert "李" not in texts[-1]
+    every = spark.range(10000).select(F.regexp_replace(F.format_string("%04d", "id"), "(.)(.)(.)(.)", "$1.$2.$3.$4").alias("value"), F.lit("address").alias("kind"))
+    new = {r.surrogate for r in surrogates(every, "k").collect()}
+    assert len(new) == 10000 and all(re.fullmatch(r"(\d{1,3}\.){3}\d{1,3}", n) for n in new)
 
 
 def test_every_document(spark, medium_dir, odd_docs, no_docs):
