@@ -17,11 +17,21 @@ from basketry.sources.storage import cut_lineage
 
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
+#: Phone numbers: with a country code, an area code in brackets, ten digits as 3-3-4, a leading
+#: zero (nine digits or more, so no dates), and nine as 3-2-2-2.
+_PHONES = (
+    r"\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)[ -]?)?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,4}",
+    r"(?=(?:[() -]{0,2}[0-9]){9})(?:[0-9][ -]?)?\([0-9]{2,5}\)[ -]?[0-9]{2,8}(?:[ -][0-9]{2,5}){0,3}",
+    r"(?:1[ .-])?[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}",
+    r"(?<![0-9][./-])(?![0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?=(?:[ ./-]?[0-9]){9})0[0-9]{1,5}(?:[ ./-][0-9]{2,8}){1,5}",
+    r"[6-9][0-9]{2}(?: [0-9]{2}){3}",
+)
+
 #: What counts as personal data, besides names.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "phone": r"\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)[ -]?)?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,4}",
-    "number": r"[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}",
+    "phone": "|".join(_PHONES),
+    "number": r"[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}",
 }
 

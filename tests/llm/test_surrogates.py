@@ -20,6 +20,16 @@ def test_forms_are_kept(spark):
         assert old not in new
 
 
+def test_national_phone_and_other_card_forms(spark):
+    # Made-up numbers.
+    private = ["(555) 123-4567", "555-123-4567", "1-555-123-4567", "555.123.4567", "030 1234567", "030/1234567", "(030) 123 45 67"]
+    private += ["01 23 45 67 89", "0049 30 1234567", "8 (495) 123-45-67", "612 34 56 78", "3782 822463 10005"]
+    for old, new in zip(private, replaced(spark, *(f"Call {p}." for p in private))):
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {old}.") and old not in new
+    plain = ["On 05.12.2023 14.30", "2023-01-05 10-20-30", "(2019) 2020", "0.25 1234", "01/12/2023 and 12 of 300", "1 000 000"]
+    assert replaced(spark, *plain) == plain
+
+
 def test_names_keep_gender_script_and_references(spark):
     first, second, third = replaced(
         spark,
