@@ -36,11 +36,18 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 HEX_BITS = 3.0
 MIXED_BITS = 3.7
 
-#: Harmless strings: identifiers in UUID form, digests named as such, and addresses.
+#: A web address: scheme, user info, host, path, and query with fragment. Quotes, commas and brackets end it.
+_ADDRESS_END = r"""\s"'`<>,()\[\]{}|\\"""
+ADDRESS = rf"\b((?:https?|ftp)://)([^{_ADDRESS_END}/?#]*@)?([^{_ADDRESS_END}/?#@]*/?)([^{_ADDRESS_END}?#]*)([^{_ADDRESS_END}]*)"
+
+#: Ordinary words and numbers in an address, as in ``page2`` and ``3rd``.
+_ADDRESS_WORD = re.compile(r"[A-Za-z]+[0-9]{0,4}|[0-9]+[A-Za-z]{0,2}")
+
+#: Harmless strings: identifiers in UUID form, digests named as such, and the ordinary parts of addresses.
 ALLOWED = (
     r"\b[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\b",
     r"\b(md5|sha1|sha256|sha384|sha512)[:-][A-Za-z0-9+/=]+",
-    r"\b(https?|ftp)://\S+",
+    ADDRESS,
 )
 
 #: Finds every text that may hold a span; it is much faster than the patterns it stands for.
@@ -76,6 +83,35 @@ def random_spans(string: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _ordinary_parts(address: re.Match) -> Iterator[tuple[int, int]]:
+    """Scheme, host, separators, and the parts of path and query that are made of words."""
+    yield address.span(1)
+    yield address.span(3)
+    for group, separators in ((4, "/"), (5, "?#&;=")):
+        for part in re.finditer(f"[{separators}]+|[^{separators}]+", address[group]):
+            if part[0][0] in separators or all(map(_ADDRESS_WORD.fullmatch, re.findall("[A-Za-z0-9+=]+", part[0]))):
+                yield address.start(group) + part.start(), address.start(group) + part.end()
+
+
+def _candidates(text: str, allowed: tuple[str, ...]) -> Iterator[tuple[int, int]]:
+    """Long strings to scan, without the allowed parts of the text."""
+    long = [m.span() for m in CANDIDATE.finditer(text)]
+    if not long:
+        return
+    harmless = sorted(s for p in allowed for m in re.finditer(p, text) for s in (_ordinary_parts(m) if p == ADDRESS else [m.span()]))
+    at = 0
+    for start, end in long:
+        while at < len(harmless) and harmless[at][0] < end:
+            if harmless[at][0] - start >= WINDOW:
+                yield start, harmless[at][0]
+            start = max(start, harmless[at][1])
+            if harmless[at][1] > end:
+                break
+            at += 1
+        if end - start >= WINDOW:
+            yield start, end
+
+
 def find_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[str, int, int]]:
     """Kind, start and end (in characters, end exclusive) of every secret, by start, then kind.
 
@@ -84,10 +120,9 @@ def find_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[str,
     spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text) if len(m[0]) >= 24]
-    candidates = [(m.start() + a, m.start() + b) for m in CANDIDATE.finditer(text) for a, b in random_spans(m[0])]
+    candidates = [(start + a, start + b) for start, end in _candidates(text, allowed) for a, b in random_spans(text[start:end])]
     if candidates:
-        known = [(a, b) for _, a, b in spans] + [m.span() for p in allowed for m in re.finditer(p, text)]
-        known.sort()
+        known = sorted((a, b) for _, a, b in spans)
         reach = np.maximum.accumulate([b for _, b in known]) if known else []
         for start, end in candidates:
             before = np.searchsorted([a for a, _ in known], end)

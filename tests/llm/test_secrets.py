@@ -30,10 +30,24 @@ def test_random_strings_but_not_words_numbers_or_allowed_forms():
     assert kinds("1234567890123456789012") == []
     assert kinds("0C1D2E3F-1a2b-4c5d-8e9f-A1B2C3D4E5F6") == []
     assert kinds(f"sha512-{RANDOM}") == []
-    assert kinds(f"https://example.org/{RANDOM}") == []
+    assert kinds("https://example.org/blog/2023/05/17/how-we-moved-12-tables-in-3-days?page=2&sort=newest-first#part4") == []
+    assert kinds(f"https://{RANDOM}.{RANDOM}.example.org/") == []
     assert find_spans(f"secret={RANDOM}") == [("assign", 0, 7 + len(RANDOM))]
 
 
+def test_secrets_in_and_after_addresses():
+    for text in (
+        "https://{}@host.example/r.git",
+        "https://bot:{}@host.example/r.git",
+        "https://hooks.example/services/T01/B02/{}",
+        "https://files.example/a/report.pdf?expires=1700000000&sig={}&v=2",
+        '{{"url":"https://a.example/x","k":"{}"}}',
+        "(https://a.example/x),{}",
+    ):
+        start = text.format("\0").index("\0")
+        assert find_spans(text.format(RANDOM)) == [("entropy", start, start + len(RANDOM))]
+
+
 def test_random_parts_of_long_strings():
     string = "a" * 50 + RANDOM + "b" * 50
     ((start, end),) = random_spans(string)
