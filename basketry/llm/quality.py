@@ -19,14 +19,15 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 
-#: Measures and how far above its group's usual values a text may lie in any case.
-MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.3}
+#: Measures, how far above its group's median a text may lie in any case, and the highest limit of any group.
+MEASURES = {"symbol_share": (0.05, 0.3), "dup_line_share": (0.35, 0.7), "repeat_share": (0.3, 0.45)}
 
 #: Limits are read from groups with so many texts at least.
 LEAST_TEXTS = 500
 
-#: Usual is the median, and high what all but an eighth of the texts stay under.
-_USUAL, _HIGH, _SPREADS = 0.5, 0.875, 3
+#: Usual is the median, and low what all but an eighth of the texts lie above. The spread is
+#: taken below the median, where junk doesn't widen it.
+_USUAL, _LOW, _SPREADS = 0.5, 0.125, 4
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -75,12 +76,12 @@ def _limits(measured: DataFrame, language: str, source: str) -> DataFrame:
     wider = sketches.groupBy(F.col(language).alias("_language")).agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
     joined = sketches.join(wider, F.col(language).eqNullSafe(F.col("_language")))
 
-    def limit(name: str, least: float) -> Column:
+    def limit(name: str, least: float, most: float) -> Column:
         sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(name)).otherwise(F.col(f"all_{name}"))
-        usual, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (_USUAL, _HIGH))
-        return (high + F.greatest(_SPREADS * (high - usual), F.lit(least))).alias(f"limit_{name}")
+        usual, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (_USUAL, _LOW))
+        return F.least(usual + F.greatest(_SPREADS * (usual - low), F.lit(least)), F.lit(most)).alias(f"limit_{name}")
 
-    return joined.select(F.col(language).alias("_language"), F.col(source).alias("_source"), *(limit(m, t) for m, t in MEASURES.items()))
+    return joined.select(F.col(language).alias("_language"), F.col(source).alias("_source"), *(limit(m, *bounds) for m, bounds in MEASURES.items()))
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:

@@ -31,6 +31,19 @@ def test_good_documents_are_kept_and_bad_ones_dropped(spark, medium_dir):
     assert sum(bad) <= 0.2 * len(bad)
 
 
+def kept_by_share(spark, *groups):
+    """How many texts are kept of each group of ``(source, texts, symbols for 100 other characters)``, all made up."""
+    rows = [(k, " ".join(f"{k:02}{i:03}{n:05}" for i in range(60)) + " " + "#" * (6 * share), "en", source) for k, (source, texts, share) in enumerate(groups) for n in range(texts)]
+    judged = judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string"))
+    kept = {r.doc_id: r["count"] for r in judged.filter("kept").groupBy("doc_id").count().collect()}
+    return [kept.get(k, 0) for k in range(len(groups))]
+
+
+def test_common_junk_does_not_raise_its_limit(spark):
+    assert kept_by_share(spark, ("web", 480, 0), ("web", 120, 60)) == [480, 0]
+    assert kept_by_share(spark, ("web", 240, 0), ("web", 360, 60)) == [240, 0]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = judge(odd_docs).collect()
     assert len(rows) == odd_docs.count()
