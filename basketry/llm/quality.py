@@ -1,8 +1,8 @@
 """Quality rules whose limits follow the texts: what is unusual for a language and source fails.
 
 Each text is measured, quantile sketches of the measures are kept for every language and
-source, and each group's limits are read from its sketch. Sketches can be merged, so a
-small group takes the limits of its whole language.
+source, and each group's limits are read from its sketch. Sketches can be merged, so the
+fewer texts a group has, the more its limits lean on those of its whole language.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ MOST_REPEATED = 0.5
 #: Measures, how far above its group's median a text may lie in any case, and the highest limit of any group.
 MEASURES = {"symbol_share": (0.05, 0.3), "dup_line_share": (0.35, 0.7), "repeat_share": (0.3, 0.45)}
 
-#: Limits are read from groups with so many texts at least.
-LEAST_TEXTS = 500
+#: The language's quantiles count as much as so many texts of the group itself.
+LANGUAGE_WEIGHT = 20
 
 #: Usual is the median, and low what all but an eighth of the texts lie above. The spread is
 #: taken below the median, where junk doesn't widen it.
@@ -77,8 +77,13 @@ def _limits(measured: DataFrame, language: str, source: str) -> DataFrame:
     joined = sketches.join(wider, F.col(language).eqNullSafe(F.col("_language")))
 
     def limit(name: str, least: float, most: float) -> Column:
-        sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(name)).otherwise(F.col(f"all_{name}"))
-        usual, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (_USUAL, _LOW))
+        own = F.col("texts") / (F.col("texts") + LANGUAGE_WEIGHT)
+
+        def quantile(q: float) -> Column:
+            group, wide = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for sketch in (name, f"all_{name}"))
+            return own * group + (1 - own) * wide
+
+        usual, low = quantile(_USUAL), quantile(_LOW)
         return F.least(usual + F.greatest(_SPREADS * (usual - low), F.lit(least)), F.lit(most)).alias(f"limit_{name}")
 
     return joined.select(F.col(language).alias("_language"), F.col(source).alias("_source"), *(limit(m, *bounds) for m, bounds in MEASURES.items()))

@@ -44,6 +44,10 @@ def test_common_junk_does_not_raise_its_limit(spark):
     assert kept_by_share(spark, ("web", 240, 0), ("web", 360, 60)) == [240, 0]
 
 
+def test_small_sources_have_limits_of_their_own(spark):
+    assert kept_by_share(spark, ("web", 600, 0), ("code", 60, 9), ("code", 6, 40)) == [600, 60, 0]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = judge(odd_docs).collect()
     assert len(rows) == odd_docs.count()
