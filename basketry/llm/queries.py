@@ -17,7 +17,7 @@ from basketry.llm import (
     surrogates,
     toxicity,
 )
-from basketry.sources.storage import cut_lineage
+from basketry.sources.storage import new_work_dir
 from basketry.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -96,19 +96,24 @@ OLD_SHARDS, NEW_SHARDS = 16, 24
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place after the move from 16 shards to 24 of nearly equal bytes."""
+    """Move the documents from 16 shards to 24 of nearly equal bytes, and tell every document's place.
+
+    The changed shards are written to a new work folder, and their rows are read from there.
+    """
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
+    size = (F.octet_length(text) + 8).cast("long")
+    old_shard = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(OLD_SHARDS)).cast("int")
+    docs = read_table(spark, data_dir, "documents").withColumns({"size": size, "old_shard": old_shard})
+    moved = sharding.reshard(docs, "doc_id", "size", "old_shard", NEW_SHARDS)
+    folder = new_work_dir(spark, "shards")
+    changed = sharding.rewrite_shards(moved, "old_shard", folder)
+    placed = spark.read.schema(moved.schema).parquet(folder)
+    if len(changed) < NEW_SHARDS:
+        placed = placed.unionByName(moved.filter(~F.col("new_shard").isin(changed)))
+    return placed.select(
         "doc_id",
-        (F.octet_length(text) + 8).cast("long").alias("size"),
+        size.alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(OLD_SHARDS)).cast("int").alias("old_shard"),
-    )
-    moved = sharding.reshard(cut_lineage(docs), "doc_id", "size", "old_shard", NEW_SHARDS)
-    return moved.select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("bytes").alias("law"),
         F.col("new_shard").alias("shard"),
         "slot",

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.sources.storage import cut_lineage
-
 #: Blocks that each old shard is cut into, the units that are moved. The plan is made on the
 #: driver from one number for each block.
 BLOCKS_PER_SHARD = 256
@@ -153,9 +151,8 @@ def rewrite_shards(moved: DataFrame, old_shard: str, folder: str) -> list[int]:
     """Write the shards whose rows changed to ``folder``, one ``new_shard=<n>`` folder each, and name them.
 
     ``moved`` comes from ``reshard``. All other shards keep their files. A row without an old
-    shard is new to the one it goes to.
+    shard is new to the one it goes to. ``moved`` is read twice.
     """
-    moved = cut_lineage(moved)
     out = moved.filter(~F.col(old_shard).eqNullSafe(F.col("new_shard"))).select(F.explode(F.array(old_shard, "new_shard")).alias("s"))
     changed = sorted(r.s for r in out.dropna().distinct().collect())
     moved.filter(F.col("new_shard").isin(changed)).write.partitionBy("new_shard").parquet(folder)

@@ -1,12 +1,14 @@
 """Shard moves: cheapest flows against all possible ones, and whole, even and gapless shards."""
 
 import os
+from glob import glob
 from itertools import product
 
 import pytest
 
 from basketry.llm.queries import sharded_documents
 from basketry.llm.sharding import cheapest_flow, reshard, rewrite_shards
+from basketry.sources.storage import shared_root
 
 
 def least_cost(sizes, capacities, costs):
@@ -54,6 +56,19 @@ def test_documents_move_to_even_shards(spark, data_root, folder, slack):
     assert moved <= (1 / 3 + 0.08) * sum(sizes)
 
 
+def test_changed_shards_are_written_with_their_documents(spark, data_root):
+    def folders():
+        return set(glob(f"{shared_root(spark)}/basketry/shards-*"))
+
+    before, data_dir = folders(), os.path.join(data_root, "sf0.01")
+    rows = sharded_documents(spark, data_dir).collect()
+    (folder,) = folders() - before
+    written = spark.read.parquet(folder).select("doc_id", "text", "new_shard", "slot").collect()
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
+    assert {r.doc_id: r.text for r in written} == texts
+    assert {(r.doc_id, r.new_shard, r.slot) for r in written} == {(r.doc_id, r.shard, r.slot) for r in rows}
+
+
 def test_odd_rows_and_rewritten_files(spark, tmp_path):
     rows = [(i % 40 or None, 10, i % 3) for i in range(400)]
     rows = spark.createDataFrame(rows, "key int, size long, old int")
