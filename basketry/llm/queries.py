@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketry.llm import (
     byte_bpe,
     contamination,
+    fill_in_middle,
     language,
     licenses,
     near_duplicates,
@@ -140,3 +141,18 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str, secret_key: str
     """Every document with surrogates in place of personal data. Pass a ``secret_key`` of your own."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.pseudonymize(docs, secret_key)
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text got back from it."""
+    docs = read_table(spark, data_dir, "documents")
+    cut = fill_in_middle.fill_in_middle(docs, keep=["doc_id"])
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
