@@ -17,8 +17,10 @@ from basketry.llm import (
     sharding,
     surrogates,
     toxicity,
+    warc,
 )
-from basketry.sources.storage import new_work_dir
+from basketry.operators.joins import bounded
+from basketry.sources.storage import cut_lineage, new_work_dir
 from basketry.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -156,3 +158,23 @@ def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, and tell what stands there of each: its payload, or the page that has the same."""
+    pages = read_table(spark, data_dir, "pages")
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(pages, folder)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    page = F.col("key").cast(pages.schema["page_id"].dataType).alias("page_id")
+    records = cut_lineage(warc.read_archives(spark, folder).select(page, "record_id", "record_type", "refers_to", "payload_digest", size))
+    origins = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias("origin"), F.col("payload_bytes").alias("origin_bytes")
+    )
+    return records.join(bounded(origins), "refers_to", "left").select(
+        "page_id",
+        F.coalesce("payload_bytes", "origin_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("origin").alias("refers_to"),
+    )
