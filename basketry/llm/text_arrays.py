@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of text handled at once; temporary arrays take about thirty times as much.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 200_000
 
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -120,16 +120,20 @@ def _byte_codes() -> np.ndarray:
     return np.random.default_rng(20).integers(1, 2**63, 256, dtype=_U64) | _U64(1)
 
 
+#: Bytes hashed at once, and the length of the table of powers.
+_STEP = 1 << 16
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base, _U64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=_U64)
+
+
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd multiplier modulo 2^64, and of its inverse."""
-    inverse = pow(_MULTIPLIER, -1, 2**64)
-    both = []
-    for base in (_MULTIPLIER, inverse):
-        steps = np.full(size, base, _U64)
-        steps[:1] = 1
-        both.append(np.cumprod(steps, dtype=_U64))
-    return both[0], both[1]
+def _step_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd multiplier modulo 2^64, and of its inverse, within a step."""
+    return _powers(_MULTIPLIER, _STEP), _powers(pow(_MULTIPLIER, -1, 2**64), _STEP)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -140,15 +144,29 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, words: Words, first: int | None = None) -> np.ndarray:
-    """A 64-bit hash of every word's bytes, or of its ``first`` bytes, the same wherever the word stands."""
-    if not len(words.starts):
-        return np.zeros(0, _U64)
-    size = 1 << max(16, int(len(data) - 1).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.zeros(len(data) + 1, _U64)
-    np.cumsum(_byte_codes()[data] * powers[: len(data)], out=sums[1:])
+    """A 64-bit hash of every word's bytes, or of its ``first`` bytes, the same wherever the word stands.
+
+    Bytes are summed with powers of their place, step by step; a word's sum, divided by the
+    power of its start, is its hash. Only the sums at the words' bounds are kept.
+    """
     ends = words.ends if first is None else np.minimum(words.ends, words.starts + first)
-    return mix((sums[ends] - sums[words.starts]) * inverses[words.starts])
+    powers, inverses = _step_powers()
+    steps = len(data) // _STEP + 1
+    scales = _powers(pow(_MULTIPLIER, _STEP, 2**64), steps)
+    sums = np.zeros(len(ends), _U64)
+    total = np.zeros(1, _U64)
+    running = np.zeros(_STEP + 1, _U64)
+    for step in range(steps):
+        start = step * _STEP
+        part = data[start : start + _STEP]
+        np.cumsum(_byte_codes()[part] * powers[: len(part)], out=running[1 : len(part) + 1])
+        for places, sign in ((words.starts, -1), (ends, 1)):
+            here = slice(*np.searchsorted(places, [start, start + _STEP]))
+            found = total + running[places[here] - start] * scales[step]
+            sums[here] = sums[here] + found if sign > 0 else sums[here] - found
+        total += running[len(part)] * scales[step : step + 1]
+    back = _powers(pow(_MULTIPLIER, -_STEP, 2**64), steps)
+    return mix(sums * inverses[words.starts % _STEP] * back[words.starts // _STEP])
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -23,7 +23,10 @@ LABELLED_TEXTS = 20_000
 TEXTS_PER_LEARNER = 5_000
 
 _BITS = 20
-_ALPHA, _BETA, _L1, _L2 = 0.5, 1.0, 5.0, 1.0
+_BETA, _L1, _L2 = 1.0, 5.0, 1.0
+
+#: Learning rates for many and for few texts: where a telling word is in few texts, its weight has few updates to grow.
+_SLOWEST, _FASTEST, _TEXTS_BY_RATE = 0.5, 2.0, 1_500
 
 #: A learner goes round its texts until it has seen this many, but at most so often.
 _VISITS, _MOST_ROUNDS = 15_000, 50
@@ -62,10 +65,11 @@ def _features(block: Texts) -> tuple[np.ndarray, np.ndarray]:
 def _learn(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
     """FTRL-proximal updates, one text at a time. The last coordinate is the bias."""
     z, n = np.zeros((1 << _BITS) + 1), np.zeros((1 << _BITS) + 1)
+    alpha = min(_FASTEST, max(_SLOWEST, _TEXTS_BY_RATE / len(rows)))
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         held = np.abs(z[at]) <= _L1
-        found = -(z[at] - np.sign(z[at]) * _L1) / ((_BETA + np.sqrt(n[at])) / _ALPHA + _L2)
+        found = -(z[at] - np.sign(z[at]) * _L1) / ((_BETA + np.sqrt(n[at])) / alpha + _L2)
         return np.where(held, 0, found)
 
     order = np.random.default_rng(7)
@@ -74,7 +78,7 @@ def _learn(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, floa
             at = np.append(rows[i], 1 << _BITS)
             w = weights(at)
             slope = 1 / (1 + np.exp(-w.sum().clip(-35, 35))) - labels[i]
-            z[at] += slope - (np.sqrt(n[at] + slope**2) - np.sqrt(n[at])) / _ALPHA * w
+            z[at] += slope - (np.sqrt(n[at] + slope**2) - np.sqrt(n[at])) / alpha * w
             n[at] += slope**2
     found = weights(slice(None))
     return found[:-1], float(found[-1])

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from basketry.llm.rows import numbered
 
 
 def test_stages_keep_clean_documents_and_act_on_others(spark, medium_dir):
@@ -48,7 +49,7 @@ def test_dropped_rows_are_the_same_however_files_are_split(spark, odd_docs, tmp_
         before = spark.conf.get("spark.sql.files.maxPartitionBytes")
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
         try:
-            rows = corpus_pipeline._numbered(spark.read.parquet(path)).select("doc_id", "text", "_row").collect()
+            rows = numbered(spark.read.parquet(path)).select("doc_id", "text", "_row").collect()
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
         assert len({r["_row"] for r in rows}) == len(rows)
