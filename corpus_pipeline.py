@@ -7,11 +7,11 @@ documents with their usual columns.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import byte_bpe, contamination, language, near_duplicates, secrets
+from basketry.llm.rows import numbered
 from basketry.operators.joins import bounded
 from basketry.sources.storage import cut_lineage, new_work_dir
 from basketry.sources.tables import read_table
@@ -20,23 +20,9 @@ from basketry.sources.tables import read_table
 SECRET_MARK = "[secret]"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows with a mark each in ``_row``, as ``doc_id`` may be null or repeated.
-
-    The mark is the row's place in its file, which every scan finds again, even if executors
-    were lost in between and the files are split in another way. Rows that don't come
-    straight from files are numbered.
-    """
-    try:
-        place = docs.metadataColumn("_metadata")
-        return docs.withColumn("_row", F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row")))
-    except AnalysisException:
-        return docs.withColumn("_row", F.monotonically_increasing_id())
-
-
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose numbers are in ``dropped``."""
-    return _numbered(docs).join(bounded(cut_lineage(dropped.select("_row"))), "_row", "left_anti").select(docs.columns)
+    return numbered(docs).join(bounded(cut_lineage(dropped.select("_row"))), "_row", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,20 +33,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language.fit(docs)
     if not model.languages:
         return docs
-    found = language.identify(_numbered(docs), model, ["_row"])
+    found = language.identify(numbered(docs), model, ["_row"])
     return _without(docs, found.filter(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    keyed = _numbered(docs).select(F.struct("doc_id", "_row").alias("key"), "text")
+    keyed = numbered(docs).select(F.struct("doc_id", "_row").alias("key"), "text")
     groups = near_duplicates.near_duplicate_groups(keyed, "key", shingle_words=3, max_bits=3)
     return _without(docs, groups.filter("key != component_id").select("key._row"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    hits = contamination.benchmark_hits(_numbered(docs), read_table(spark, data_dir, "benchmark"), "_row")
+    hits = contamination.benchmark_hits(numbered(docs), read_table(spark, data_dir, "benchmark"), "_row")
     return _without(docs, hits.filter(contamination.contaminated()))
 
 
