@@ -139,19 +139,22 @@ def _unpacked(packed: pa.Table) -> Iterator[pa.RecordBatch]:
 
 def _asked(packed: pa.Table, groups: int) -> pa.Table:
     """A block's distinct pieces, sorted by hash, as one row for each group."""
-    found: list[np.ndarray] = [np.zeros(0, np.uint64)]
-    pieces: list[np.ndarray] = [np.zeros(0, object)]
+    seen: set[int] = set()
+    pieces: list[bytes] = []
+    found = [np.zeros(0, np.uint64)]
     for rows in _unpacked(packed):
         for block in text_blocks(rows["text"]):
             words = split_pieces(block)
             hashes, at = np.unique(word_hashes(block.data, words), return_index=True)
-            fresh = ~np.isin(hashes, found[0], assume_unique=True)
+            fresh = np.array([h not in seen for h in hashes.tolist()], bool)
             data, at = block.data.tobytes(), at[fresh]
-            found[0] = np.concatenate([found[0], hashes[fresh]])
-            pieces.append(np.array([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())], object))
-    order = np.argsort(found[0])
-    group, cuts = np.unique(_group_of(found[0][order], groups), return_index=True)
-    joined = [compress(_BETWEEN.join(part)) for part in np.split(np.concatenate(pieces)[order], cuts)[1:]]
+            found.append(hashes[fresh])
+            seen.update(found[-1].tolist())
+            pieces += [data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
+    known = np.concatenate(found)
+    order = np.argsort(known)
+    group, cuts = np.unique(_group_of(known[order], groups), return_index=True)
+    joined = [compress(_BETWEEN.join([pieces[i] for i in part.tolist()])) for part in np.split(order, cuts)[1:]]
     block = np.full(len(group), packed["block"][0].as_py(), np.int32)
     return pa.table({"block": block, "at": group.astype(np.int32), "pieces": pa.array(joined, pa.binary())})
 
@@ -183,9 +186,7 @@ def _assembled(packed: pa.Table, answers: pa.Table, ranks: dict[bytes, int]) ->
         for block in text_blocks(rows["text"]):
             split = split_pieces(block)
             parts.append((rows.slice(block.first_row, len(block)), split.offsets, word_hashes(block.data, split)))
-    distinct = np.zeros(0, np.uint64)
-    for _, _, hashes in parts:
-        distinct = np.union1d(distinct, hashes)
+    distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(hashes) for _, _, hashes in parts)]))
     for rows, offsets, hashes in parts:
         piece = np.searchsorted(distinct, hashes)
         sizes = ends[piece] - begins[piece]
