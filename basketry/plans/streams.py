@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.sources.storage import is_folder, new_work_dir
 from basketry.sources.tables import read_products, read_users, table_path
-from basketry.streaming import order_ingest, profiles, word_counts
+from basketry.streaming import messages, order_ingest, profiles, word_counts, word_history
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,24 @@ def stream_order_csv_ingest(spark: SparkSession, folder: str, work: str | None =
     work = work or new_work_dir(spark, "stream-order-ingest")
     order_ingest.run_order_ingest(order_ingest.raw_file_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return order_ingest.ingested(spark, f"{work}/out", status)
+
+
+def stream_text_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Every message of the feed once, in its latest version, with its first and last delivery and their number."""
+    work = work or new_work_dir(spark, "stream-text-ingest")
+    messages.run_text_ingest(_feed(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return messages.messages(spark, f"{work}/out")
+
+
+def stream_word_count_history(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """How often each word had occurred by the end of each month with texts; see ``word_history`` for other days."""
+    work = work or new_work_dir(spark, "stream-word-history")
+    word_history.run_word_history(_feed(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return word_history.counts_by_month(spark, f"{work}/out")
+
+
+def stream_top_words(spark: SparkSession, data_dir: str, k: int = 100, work: str | None = None) -> DataFrame:
+    """The most frequent words of each month, from a small summary for each day."""
+    work = work or new_work_dir(spark, "stream-top-words")
+    word_history.run_day_sketches(_feed(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return word_history.top_words(spark, f"{work}/out", k)

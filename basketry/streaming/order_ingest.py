@@ -2,10 +2,8 @@
 
 Each new file is read whole (an export file is bounded), split into lines at
 ``\\n``, parsed and validated like the batch parser. Every micro-batch writes
-its lines once, partitioned into ``status=valid`` and ``status=quarantine``,
-under its own batch id; a replayed batch overwrites its own folder, and the
-checkpoint records which files were consumed, so a restart neither loses nor
-doubles a line.
+its lines once, with the ``status`` valid or quarantine, and the checkpoint records
+which files were consumed, so a restart neither loses nor doubles a line.
 """
 
 from __future__ import annotations
@@ -50,20 +48,8 @@ def checked_file_lines(files: DataFrame) -> DataFrame:
 
 def run_order_ingest(files: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     """Consumes every file available now and stores its checked lines per batch."""
-    lines = checked_file_lines(files)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("status").parquet(
-            f"{output_dir}/batch_id={batch_id}"
-        )
-
-    query = (
-        lines.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # Merging leaves the lines as they are, in fewer files.
+    runner.run_to_end(checked_file_lines(files), output_dir, checkpoint_dir, "append", merge=lambda stored: stored)
 
 
 def ingested(spark: SparkSession, output_dir: str, status: str = "valid") -> DataFrame:

@@ -31,7 +31,9 @@ def run_profile_state(
 ) -> None:
     """Consumes the available order lines and stores the changed per-category state."""
     priced = pricing.priced_lines(order_lines, products)
-    runner.run_to_end(profiles.category_stats(priced), output_dir, checkpoint_dir)
+    runner.run_to_end(
+        profiles.category_stats(priced), output_dir, checkpoint_dir, merge=lambda stored: runner.newest_rows(stored, ["user_id", "category"])
+    )
 
 
 def current_profiles(spark: SparkSession, users: DataFrame, output_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Running streaming aggregations to a per-batch folder sink.
 
-Every micro-batch's output is written to ``<output>/batch_id=<n>`` with
-overwrite. Spark replays a batch whose commit was not recorded in the
-checkpoint, and the overwrite makes the replay leave exactly one copy, so the
-sink is exactly-once even though ``foreachBatch`` is at-least-once.
+Every micro-batch's output is a part of its own (see ``parts``). Spark replays a batch
+whose commit was not recorded in the checkpoint; the replay leaves exactly one copy, so the
+sink is exactly-once even though ``foreachBatch`` is at-least-once. An output folder belongs
+to one checkpoint.
 
 On a cluster, state lives in the RocksDB state store, which keeps only changed
 keys in each checkpoint and spills to local disk instead of holding every key on
@@ -16,11 +16,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.sources.storage import is_missing
+from basketry.streaming import parts
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,12 +49,12 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 
 def batch_writer(
-    output_dir: str, reduce: Callable[[DataFrame], DataFrame] | None = None
+    output_dir: str, reduce: Callable[[DataFrame], DataFrame] | None = None, merge: parts.Merge | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function storing each batch, after ``reduce``, under its own id, replacing a replay."""
+    """``foreachBatch`` function storing each batch, after ``reduce``, once; ``merge`` folds older batches together."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (reduce(batch) if reduce else batch).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        parts.write_part(reduce(batch) if reduce else batch, batch_id, output_dir, merge)
 
     return write
 
@@ -66,10 +65,12 @@ def run_to_end(
     checkpoint_dir: str,
     output_mode: str = "update",
     reduce: Callable[[DataFrame], DataFrame] | None = None,
+    merge: parts.Merge | None = None,
 ) -> None:
     """Runs a streaming DataFrame over everything available now, then returns.
 
-    ``reduce`` is applied to each micro-batch by itself before it is stored.
+    ``reduce`` is applied to each micro-batch by itself before it is stored, and ``merge``
+    makes the rows of several batches into as few as are needed.
     A later call with the same checkpoint resumes where this one stopped.
     """
     spark = updates.sparkSession
@@ -77,7 +78,7 @@ def run_to_end(
         query = (
             updates.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(batch_writer(output_dir, reduce))
+            .foreachBatch(batch_writer(output_dir, reduce, merge))
             .trigger(availableNow=True)
             .start()
         )
@@ -86,16 +87,11 @@ def run_to_end(
 
 def stored_batches(spark: SparkSession, output_dir: str) -> DataFrame | None:
     """All stored batches with their ``batch_id``; None before the first batch."""
-    try:
-        return spark.read.parquet(output_dir)
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return None
+    return parts.read_parts(spark, output_dir)
 
 
-def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest batch.
+def newest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key from its latest batch, with that ``batch_id``.
 
     An aggregation rather than a window: a hot key updated in every batch is
     reduced on the map side before the shuffle.
@@ -103,4 +99,9 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in batches.columns if c not in keys and c != "batch_id"]
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_newest")
     reduced = batches.groupBy(*keys).agg(newest)
-    return reduced.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
+    return reduced.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in [*values, "batch_id"]])
+
+
+def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key from its latest batch."""
+    return newest_rows(batches, keys).drop("batch_id")

@@ -36,7 +36,9 @@ def run_word_count(
     texts: DataFrame, output_dir: str, checkpoint_dir: str, normalized: bool = True
 ) -> None:
     """Consumes everything available in ``texts`` and stores the updated counters per batch."""
-    runner.run_to_end(running_counts(texts, normalized), output_dir, checkpoint_dir)
+    runner.run_to_end(
+        running_counts(texts, normalized), output_dir, checkpoint_dir, merge=lambda stored: runner.newest_rows(stored, ["word"])
+    )
 
 
 def final_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -62,7 +64,12 @@ def daily_counts(texts: DataFrame) -> DataFrame:
 
 def run_word_changes(texts: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     """Consumes everything available in ``texts`` and stores each micro-batch's day counts."""
-    runner.run_to_end(texts.select("received_at", "text"), output_dir, checkpoint_dir, "append", daily_counts)
+    runner.run_to_end(texts.select("received_at", "text"), output_dir, checkpoint_dir, "append", daily_counts, _added_up)
+
+
+def _added_up(stored: DataFrame) -> DataFrame:
+    """Day counts of several micro-batches as one row for each day and word."""
+    return stored.groupBy("batch_date", "word").agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id"))
 
 
 def word_changes(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def word_changes(spark: SparkSession, output_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "batch_date date, word string, previous_count long, count long"
         )
-    per_day = batches.groupBy("batch_date", "word").agg(F.sum("n").alias("n"))
+    per_day = _added_up(batches).drop("batch_id")
     so_far = Window.partitionBy("word").orderBy("batch_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
