@@ -15,7 +15,7 @@ names the first failed check of a line:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import csv_fields as cf
@@ -101,19 +101,19 @@ def lines_of_files(files: DataFrame, path_column: str = "file_path", text_column
     )
 
 
-def lines_by_export_day(raw: DataFrame) -> DataFrame:
-    """Data lines of every export file, valid and quarantined, with the day in its path.
+def export_day(file_path: str) -> Column:
+    """The date in the first path part of the form ``dt=yyyy-MM-dd``; null if there is none, or no such day."""
+    return cf.parse_iso_date(F.regexp_extract(file_path, r"(?:\A|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?=/|\z)", 1))
 
-    The day is the first path part of the form ``dt=yyyy-MM-dd``; files without data
-    lines are listed with zeros.
-    """
+
+def lines_by_export_day(raw: DataFrame) -> DataFrame:
+    """Data lines of every export file, valid and quarantined, with its export day; without data lines, zeros."""
     checked = checked_lines(raw).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"), F.count("reason").alias("quarantined")
     )
     files = raw.select("file_path").distinct().join(checked, "file_path", "left").na.fill(0, ["lines", "quarantined"])
-    day = F.regexp_extract("file_path", r"(?:\A|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?=/|\z)", 1)
     return files.select(
-        cf.parse_iso_date(day).alias("export_day"),
+        export_day("file_path").alias("export_day"),
         "file_path",
         "lines",
         (F.col("lines") - F.col("quarantined")).alias("valid"),

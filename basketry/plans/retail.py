@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import pricing, profiles, quality, rollups, segments, sketches
+from basketry.operators import forecast, pricing, profiles, quality, rollups, segments, sketches
 from basketry.sources import tables
 from basketry.sources.schemas import PROFILE_COLUMNS
 
@@ -262,3 +262,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products found in the same orders, with how much more often than by chance."""
     return rollups.products_bought_together(tables.read_order_lines(spark, data_dir))
+
+
+def repurchase_forecast(spark: SparkSession, data_dir: str, since: dt.date | str = "2023-07-01", days: int = 90) -> DataFrame:
+    """For everyone who bought before ``since``: the forecast that they buy again within ``days``, and whether they did."""
+    day = since if isinstance(since, dt.date) else dt.date.fromisoformat(since)
+    return forecast.repurchase_forecast(tables.read_order_lines(spark, data_dir), day, days)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.sources.storage import is_folder, new_work_dir
-from basketry.sources.tables import read_products, read_users, table_path
-from basketry.streaming import messages, order_ingest, profiles, word_counts, word_history
+from basketry.sources.tables import read_order_lines, read_products, read_users, table_path
+from basketry.streaming import live_profiles, messages, order_ingest, profiles, word_counts, word_history
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,18 @@ def stream_top_words(spark: SparkSession, data_dir: str, k: int = 100, work: str
     work = work or new_work_dir(spark, "stream-top-words")
     word_history.run_day_sketches(_feed(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
     return word_history.top_words(spark, f"{work}/out", k)
+
+
+def live_profiles_from_exports(spark: SparkSession, data_dir: str, source: str, output: str, checkpoint: str) -> DataFrame:
+    """Take in the export files that are new in the folder ``source``, and return the current profiles.
+
+    Users, products and the first order lines come from the tables of ``data_dir``. The folders
+    ``output`` and ``checkpoint`` belong together. First, five rows of each input are printed.
+    """
+    users, products, lines = (read(spark, data_dir) for read in (read_users, read_products, read_order_lines))
+    exports = spark.read.option("recursiveFileLookup", True).text(source)
+    for table in (users, products, lines, exports):
+        table.show(5, truncate=False)
+    files = order_ingest.raw_file_stream(spark, source)
+    live_profiles.run_live_profiles(files, users, products, lines, output, checkpoint)
+    return live_profiles.current(spark, output)

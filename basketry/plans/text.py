@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import sketches, words
+from basketry.operators import messages, search_index, sketches, words
 from basketry.sources import tables
+from basketry.sources.storage import cut_lineage, new_work_dir
 from basketry.sources.text_files import read_text_files
 
 
@@ -69,3 +70,14 @@ def word_count_text_files(spark: SparkSession, folder: str, normalized: bool = F
     """Word counts over a folder of UTF-8 text files, each file read whole as one text."""
     texts = tables.spread(read_text_files(spark, folder))
     return words.word_count(texts, normalized=normalized)
+
+
+def text_search_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the search index of all messages, each in its latest version, and read it back.
+
+    ``search_index.look_up`` and ``search_index.search`` answer from the stored ``folder``.
+    """
+    folder = folder or new_work_dir(spark, "search-index")
+    latest = cut_lineage(messages.latest_messages(messages.received(tables.read_texts(spark, data_dir))).select("id", "text"))
+    search_index.write_index(search_index.word_index(latest), folder)
+    return search_index.read_index(spark, folder)

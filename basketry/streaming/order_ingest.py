@@ -52,16 +52,19 @@ def run_order_ingest(files: DataFrame, output_dir: str, checkpoint_dir: str) ->
     runner.run_to_end(checked_file_lines(files), output_dir, checkpoint_dir, "append", merge=lambda stored: stored)
 
 
+def no_lines(spark: SparkSession) -> DataFrame:
+    """Checked lines before the first file."""
+    return spark.createDataFrame(
+        [],
+        "file_path string, line_no int, order_id string, user_id string, product_id string, "
+        "quantity int, order_date date, line string, reason string, status string",
+    )
+
+
 def ingested(spark: SparkSession, output_dir: str, status: str = "valid") -> DataFrame:
     """Stored lines of one status: ``valid`` parsed rows or ``quarantine`` lines with reasons."""
     stored = runner.stored_batches(spark, output_dir)
-    if stored is None:
-        stored = spark.createDataFrame(
-            [],
-            "file_path string, line_no int, order_id string, user_id string, product_id string, "
-            "quantity int, order_date date, line string, reason string, status string, batch_id int",
-        )
-    kept = stored.where(F.col("status") == F.lit(status))
+    kept = (no_lines(spark) if stored is None else stored).where(F.col("status") == F.lit(status))
     if status == "valid":
         return kept.select(*order_csv.PARSED_COLUMNS)
     return kept.select("file_path", "line_no", "line", "reason")

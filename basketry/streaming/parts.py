@@ -63,7 +63,10 @@ def write_part(batch: DataFrame, batch_id: int, folder: str, merge: Merge | None
     """Store a batch, with its number as ``batch_id``, and merge earlier parts when it is their turn."""
     spark = batch.sparkSession
     parts = complete_parts(spark, folder)
-    if not any(first <= batch_id <= last for first, last in parts):
+    if any(first <= batch_id <= last for first, last in parts):
+        # A batch that is run again is computed all the same, as streaming state must be committed.
+        batch.write.format("noop").mode("overwrite").save()
+    else:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{folder}/{batch_id}-{batch_id}")
     span = MERGED_AT_ONCE
     while merge and batch_id and batch_id % span == 0:
