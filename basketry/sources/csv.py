@@ -53,9 +53,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a CSV folder with a header, binding fields by position to ``schema``."""
-    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def with_empty_texts(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows parsed with ``READ_OPTIONS``, with the empty string where a quoted empty field stood."""
     return raw.select(
         [
             F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -64,3 +63,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads a CSV folder with a header, binding fields by position to ``schema``.
+
+    One task reads a whole file; for large files see ``large_csv``.
+    """
+    return with_empty_texts(spark.read.schema(schema).options(**READ_OPTIONS).csv(path), schema)
