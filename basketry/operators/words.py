@@ -10,15 +10,17 @@ Caller-supplied Python functions are the slow path and are kept small:
 * a custom normalizer is applied to the *distinct* raw tokens only (a normalizer
   is a function of the token, so counting tokens first and normalizing the
   vocabulary gives the same counts with far fewer Python calls);
-* a custom tokenizer sees each text once, in Arrow batches.
+* a custom tokenizer sees each text once, and its tokens leave it in Arrow batches.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,10 @@ from pyspark.sql import types as T
 from basketry.functions import text as tx
 
 Normalizer = Callable[[str], "str | None"]
-Tokenizer = Callable[[str], "list[str] | None"]
+Tokenizer = Callable[[str], "Iterable[str] | None"]
+
+#: Tokens of a custom tokenizer handed on together.
+TOKENS_AT_ONCE = 10_000
 
 # Python functions below run on Python workers. They are built inside factories
 # so that Spark ships them by value and workers need not import this package.
@@ -43,14 +48,15 @@ def _rule_normalizer() -> Normalizer:
 
 
 def _whitespace_tokenizer() -> Tokenizer:
-    # Python form of the Unicode whitespace runs.
+    # Python form of everything between runs of Unicode whitespace.
     pattern = re.compile(
-        "[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+        "[^\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
     )
 
-    def tokenize(text: str) -> list[str]:
-        """Split at runs of Unicode whitespace, dropping empty pieces."""
-        return [t for t in pattern.split(text) if t]
+    def tokenize(text: str) -> Iterator[str]:
+        """Yield the pieces between runs of Unicode whitespace."""
+        for found in pattern.finditer(text):
+            yield found.group()
 
     return tokenize
 
@@ -147,21 +153,27 @@ def word_count_with_normalizer(
     return kept.groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _tokenizer_udf(tokenizer: Tokenizer) -> Callable[[Column], Column]:
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def apply(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else tokenizer(t))
+def custom_tokens(texts: DataFrame, tokenizer: Tokenizer, column: str = "text") -> DataFrame:
+    """``(token)``: what the Python function ``tokenizer`` makes of every text that isn't null.
 
-    return apply
+    It may return a list or yield token by token. Tokens are handed on in batches, so of a very
+    long text whose tokens are yielded only some are held at once.
+    """
+    at_once = TOKENS_AT_ONCE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (tokenizer(text.as_py()) for batch in batches for text in batch.column(0))
+        tokens = chain.from_iterable(some for some in found if some is not None)
+        while held := list(islice(tokens, at_once)):
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], names=["token"])
+
+    return texts.where(F.col(column).isNotNull()).select(column).mapInArrow(run, "token string")
 
 
 def word_count_with_tokenizer(
     texts: DataFrame, tokenizer: Tokenizer | None = None, column: str = "text"
 ) -> DataFrame:
-    """Tokens from ``tokenizer`` (a Python ``str -> list[str]``), normalized by the built-in rule."""
-    tokenize = _tokenizer_udf(tokenizer or default_tokenizer)
-    tokens = texts.where(F.col(column).isNotNull()).select(
-        F.explode(tokenize(F.col(column))).alias("token")
-    )
+    """Tokens from ``tokenizer`` (see :func:`custom_tokens`), normalized by the built-in rule."""
+    tokens = custom_tokens(texts, tokenizer or default_tokenizer, column)
     words = tokens.select(tx.normalize_word("token").alias("word"))
     return count_words(words.where(F.col("word").isNotNull() & (F.col("word") != "")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import messages, search_index, sketches, words
-from basketry.sources import tables
+from basketry.sources import schemas, tables
+from basketry.sources.large_csv import read_large_csv
 from basketry.sources.storage import cut_lineage, new_work_dir
 from basketry.sources.text_files import read_text_files
 
@@ -81,3 +82,8 @@ def text_search_index(spark: SparkSession, data_dir: str, folder: str | None = N
     latest = cut_lineage(messages.latest_messages(messages.received(tables.read_texts(spark, data_dir))).select("id", "text"))
     search_index.write_index(search_index.word_index(latest), folder)
     return search_index.read_index(spark, folder)
+
+
+def texts_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The text feed from CSV files of any size, whose texts may hold line breaks."""
+    return read_large_csv(spark, path, schemas.TEXTS, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})

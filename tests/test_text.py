@@ -186,3 +186,15 @@ def test_text_table_feeds_word_counts(spark):
     df = text_table(spark, "Snow, snow! SNOW Ice.", None)
     assert [r.id for r in df.collect()] == [1, 2]
     assert dict(words.word_count(df, normalized=True).collect()) == {"snow": 3, "ice": 1}
+
+
+def test_tokens_may_be_yielded_one_by_one(spark):
+    """A text with more tokens than are handed on at once, between short ones and one without tokens."""
+
+    def letters(text):
+        if text == "none":
+            return None
+        return (letter for letter in text)
+
+    df = spark.createDataFrame([("ab",), ("c" * 25_000,), ("none",), (None,), ("",), ("bA.",)], "text string").coalesce(1)
+    assert dict(words.word_count_with_tokenizer(df, letters).collect()) == {"a": 2, "b": 2, "c": 25_000}
