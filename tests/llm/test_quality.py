@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from basketry.llm.quality import judge, measure
+from basketry.llm.quality import LANGUAGE_WEIGHT, MEASURES, SPREADS, judge, measure
 
 
 def counted(text):
@@ -31,6 +31,31 @@ def test_good_documents_are_kept_and_bad_ones_dropped(spark, medium_dir):
     assert sum(bad) <= 0.2 * len(bad)
 
 
+def test_limits_are_those_of_exact_quantiles(spark, medium_dir):
+    """Limits and verdicts again, from the sorted measures of each group and its language."""
+    rows = judge(spark.read.parquet(f"{medium_dir}/documents.parquet")).collect()
+    passed = [r for r in rows if not r.base_failed and all(r[name] <= m.most for name, m in MEASURES.items())]
+    verdicts = {r.doc_id: True for r in passed}
+    lengths = set()
+    for group in {(r.lang, r.source) for r in passed}:
+        own = [r for r in passed if (r.lang, r.source) == group]
+        wide = [r for r in passed if r.lang == group[0]]
+        for name, m in MEASURES.items():
+            weighted = sorted([(round(r[name] / m.step), 1) for r in own] + [(round(r[name] / m.step), LANGUAGE_WEIGHT / len(wide)) for r in wide])
+            low, usual, high = (
+                next(value for i, (value, _) in enumerate(weighted) if sum(w for v, w in weighted if v <= value) >= q * (len(own) + LANGUAGE_WEIGHT) - 1e-6)
+                for q in (0.125, 0.5, 0.875)
+            )
+            away = max(SPREADS * min(usual - low, high - usual) * m.step, m.least)
+            least, most = usual * m.step - away if m.both else 0, min(usual * m.step + away, m.most)
+            assert all(abs(r[f"most_{name}"] - most) < 1e-9 and abs(r[f"least_{name}"] - least) < 1e-9 for r in own)
+            for r in own:
+                verdicts[r.doc_id] &= least - 1e-12 <= r[name] <= most + 1e-12
+        lengths.add((own[0].least_word_length, own[0].most_word_length))
+    assert {r.doc_id for r in rows if r.kept} == {key for key, kept in verdicts.items() if kept}
+    assert len(lengths) > 20
+
+
 def kept_by_share(spark, *groups):
     """How many texts are kept of each group of ``(source, texts, symbols for 100 other characters)``, all made up."""
     rows = [(k, " ".join(f"{k:02}{i:03}{n:05}" for i in range(60)) + " " + "#" * (6 * share), "en", source) for k, (source, texts, share) in enumerate(groups) for n in range(texts)]
