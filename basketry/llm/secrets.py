@@ -50,6 +50,11 @@ ALLOWED = (
     ADDRESS,
 )
 
+#: Identifiers and paths come apart at their word borders; random strings give few pieces that read like words.
+_PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_WORD = re.compile(r"(?=.*[aeiouyAEIOUY])(?!.*[^aeiouyAEIOUY]{5})[A-Za-z]{3,}")
+_WORD_SHARE = 0.75
+
 #: Finds every text that may hold a span; it is much faster than the patterns it stands for.
 _ANY = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=])|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z0-9+/_=-]{20}"""
 
@@ -93,6 +98,12 @@ def _ordinary_parts(address: re.Match) -> Iterator[tuple[int, int]]:
                 yield address.start(group) + part.start(), address.start(group) + part.end()
 
 
+def _made_of_words(string: str) -> bool:
+    """Whether a string is an ordinary identifier or path, such as ``getElementById2``."""
+    pieces = _PIECE.findall(string)
+    return sum(len(p) for p in pieces if _WORD.fullmatch(p)) >= _WORD_SHARE * sum(map(len, pieces))
+
+
 def _candidates(text: str, allowed: tuple[str, ...]) -> Iterator[tuple[int, int]]:
     """Long strings to scan, without the allowed parts of the text."""
     long = [m.span() for m in CANDIDATE.finditer(text)]
@@ -120,7 +131,8 @@ def find_spans(text: str, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[str,
     spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text) if len(m[0]) >= 24]
-    candidates = [(start + a, start + b) for start, end in _candidates(text, allowed) for a, b in random_spans(text[start:end])]
+    strings = [(start, text[start:end]) for start, end in _candidates(text, allowed)]
+    candidates = [(start + a, start + b) for start, string in strings if not _made_of_words(string) for a, b in random_spans(string)]
     if candidates:
         known = sorted((a, b) for _, a, b in spans)
         reach = np.maximum.accumulate([b for _, b in known]) if known else []

@@ -1,6 +1,8 @@
 """Secrets in made-up texts, and the base patterns against a plain search of every document."""
 
+import random
 import re
+import string
 
 from basketry.llm.queries import documents_with_secrets
 from basketry.llm.secrets import find_secrets, find_spans, random_spans
@@ -35,6 +37,23 @@ def test_random_strings_but_not_words_numbers_or_allowed_forms():
     assert find_spans(f"secret={RANDOM}") == [("assign", 0, 7 + len(RANDOM))]
 
 
+def test_ordinary_code_has_no_secrets():
+    code = """
+        const row2 = document.getElementById2ForTheCurrentUser(com_example_project1_MainActivity2);
+        sys.path.insert(0, "/usr/local/lib/python3/site-packages/x")
+        class XMLHttpRequest2EventTargetListener(test_user_profile_incremental_2023_07_01_case3): ...
+        import org/apache/commons/lang3/tuple/Pair from "node_modules/core-js2/internals/array-from"
+    """
+    assert find_spans(code) == []
+
+
+def test_random_strings_are_seldom_taken_for_words():
+    """Strings drawn for the test from letters and digits."""
+    chance = random.Random(2)
+    drawn = ["".join(chance.choices(string.ascii_letters + string.digits, k=32)) for _ in range(2000)]
+    assert sum(bool(find_spans(text)) for text in drawn) >= 0.97 * len(drawn)
+
+
 def test_secrets_in_and_after_addresses():
     for text in (
         "https://{}@host.example/r.git",
