@@ -2,7 +2,7 @@
 
 A value gets the same surrogate wherever it stands, so references stay intact, and two
 values never share one. Surrogates follow from a secret key: without it they can't be
-traced back, and with it a later run gives the same ones.
+traced back. With it, a later run over the same values gives the same ones.
 """
 
 from __future__ import annotations
@@ -27,14 +27,19 @@ _PHONES = (
     r"[6-9][0-9]{2}(?: [0-9]{2}){3}",
 )
 
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+
 #: What counts as personal data, besides names.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "phone": "|".join(_PHONES),
     "number": r"[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
-    "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}",
+    "address": rf"(?<![Vv]ersion )(?:{_OCTET}\.){{3}}{_OCTET}",
 }
 
+#: Numbers written without a break that may as well be time stamps or order numbers: they count only with a card's checksum.
+_UNCLEAR = "^[0-9]{12,15}$"
+
 #: Titles that announce a name, by the gender they tell.
 TITLES = {
     "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"),
@@ -67,6 +72,7 @@ def personal_values(text: Column) -> Column:
         return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(kind).alias("kind")))
 
     found = [of_kind(F.regexp_extract_all(text, F.lit(f"{_EDGE}(?:{p}){_END}"), F.lit(0)), kind) for kind, p in PATTERNS.items()]
+    found = [F.filter(values, lambda v: ~v["value"].rlike(_UNCLEAR) | F.call_function("luhn_check", v["value"])) for values in found]
     for gender in TITLES:
         names = F.transform(F.regexp_extract_all(text, F.lit(_titled(gender)), F.lit(1)), lambda n: F.split(n, " "))
         found.append(of_kind(F.transform(names, lambda n: F.element_at(n, -1)), "surname"))
@@ -103,15 +109,17 @@ def _disguised(value: Column, kind: Column, digest: Column) -> Column:
 
 
 def _lengthened(value: Column, kind: Column, more: int) -> Column:
-    """``value`` with ``more`` letters or digits at its end; in an address, the last ``more`` numbers get three digits."""
-    numbers = F.transform(F.split(value, r"\."), lambda n, i: F.when(i >= 4 - more, F.rpad(n, 3, "0")).otherwise(n))
+    """``value`` with ``more`` letters or digits at its end."""
     last = F.lower(F.regexp_extract(value, r"\p{L}(?=\P{L}*$)", 0))
-    longer = F.when(kind == "address", F.array_join(numbers, ".")).when(kind.isin("surname", *TITLES), F.concat(value, F.repeat(last, more)))
-    return longer.otherwise(F.concat(value, F.lit("0" * more)))
+    return F.when(kind.isin("surname", *TITLES), F.concat(value, F.repeat(last, more))).otherwise(F.concat(value, F.lit("0" * more)))
 
 
 def _candidate(key: str, turn: int) -> Column:
-    """A surrogate for ``value``. Addresses at one host stay together, and top-level domains and country codes stay."""
+    """A surrogate for ``value``.
+
+    Mail addresses at one host stay together, and top-level domains and country codes stay. Network
+    addresses become any others.
+    """
     value, kind = F.col("value"), F.col("kind")
     more = max(0, turn + 1 - _SAME_LENGTH)
 
@@ -131,7 +139,8 @@ def _candidate(key: str, turn: int) -> Column:
     )
     code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (-])", 0)
     rest = _disguised(longer(F.substr(value, F.length(code) + 1)), kind, F.repeat(digest(value, turn), 2))
-    return F.when(kind == "email", mail).otherwise(F.concat(code, rest))
+    octets = [F.conv(F.substr(digest(value, turn), F.lit(4 * i + 1), F.lit(4)), 16, 10).cast("int") % 254 + 1 for i in range(4)]
+    return F.when(kind == "email", mail).when(kind == "address", F.concat_ws(".", *octets)).otherwise(F.concat(code, rest))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:

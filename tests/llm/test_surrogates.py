@@ -30,6 +30,15 @@ def test_national_phone_and_other_card_forms(spark):
     assert replaced(spark, *plain) == plain
 
 
+def test_time_stamps_and_versions_stay(spark):
+    plain = ["at 1700000000123", "order 4000000000001", "version 1.2.3.4", "section 1.999.3.4"]
+    assert replaced(spark, *plain) == plain
+    # Made up, with a valid checksum.
+    (card, host) = replaced(spark, "378282246310005", "192.168.10.254")
+    assert card != "378282246310005" and re.fullmatch(r"\d{15}", card)
+    assert host != "192.168.10.254" and all(0 < int(n) < 255 for n in host.split("."))
+
+
 def test_names_keep_gender_script_and_references(spark):
     first, second, third = replaced(
         spark,
