@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import forecast, pricing, profiles, quality, rollups, segments, sketches
+from basketry.operators import forecast, history, pricing, profiles, quality, rollups, segments, sketches
 from basketry.sources import tables
 from basketry.sources.schemas import PROFILE_COLUMNS
 
@@ -268,3 +268,8 @@ def repurchase_forecast(spark: SparkSession, data_dir: str, since: dt.date | str
     """For everyone who bought before ``since``: the forecast that they buy again within ``days``, and whether they did."""
     day = since if isinstance(since, dt.date) else dt.date.fromisoformat(since)
     return forecast.repurchase_forecast(tables.read_order_lines(spark, data_dir), day, days)
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's data over time, from the repeated account exports, with the spend of each period."""
+    return history.user_history(tables.read_user_exports(spark, data_dir), _priced(spark, data_dir))

@@ -295,3 +295,32 @@ pairs AS (
 SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
        CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM held) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM pairs JOIN sizes a ON a.product_id = product_a JOIN sizes b ON b.product_id = product_b"""
+
+USER_HISTORY = (
+    "WITH "
+    + _PRICED.format(lines="order_lines", products="products")
+    + """,
+seen AS (
+  SELECT user_id, exported_at, name, age, city FROM user_exports WHERE user_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id, exported_at
+    ORDER BY city DESC NULLS LAST, name DESC NULLS LAST, age DESC NULLS LAST) = 1),
+compared AS (
+  SELECT *, ROW_NUMBER() OVER w = 1 OR name IS DISTINCT FROM LAG(name) OVER w
+    OR age IS DISTINCT FROM LAG(age) OVER w OR city IS DISTINCT FROM LAG(city) OVER w AS starts
+  FROM seen WINDOW w AS (PARTITION BY user_id ORDER BY exported_at)),
+periods AS (
+  SELECT user_id, exported_at AS valid_from, name, age, city,
+         LEAD(exported_at) OVER (PARTITION BY user_id ORDER BY exported_at) AS valid_to
+  FROM compared WHERE starts),
+days AS (
+  SELECT user_id, order_date, COUNT(order_id) AS orders, SUM(amount_cents) AS cents
+  FROM priced WHERE order_date IS NOT NULL GROUP BY user_id, order_date),
+placed AS (
+  SELECT d.user_id, d.orders, d.cents,
+         COALESCE(MAX(p.valid_from) FILTER (WHERE CAST(p.valid_from AS DATE) <= d.order_date), MIN(p.valid_from)) AS valid_from
+  FROM days d JOIN periods p USING (user_id) GROUP BY d.user_id, d.order_date, d.orders, d.cents)
+SELECT user_id, valid_from, ANY_VALUE(valid_to) AS valid_to, ANY_VALUE(name) AS name, ANY_VALUE(age) AS age,
+       ANY_VALUE(city) AS city, CAST(COALESCE(SUM(orders), 0) AS BIGINT) AS total_orders,
+       CAST(COALESCE(SUM(cents), 0) AS DOUBLE) / CAST(100 AS DOUBLE) AS total_spent
+FROM periods LEFT JOIN placed USING (user_id, valid_from) GROUP BY user_id, valid_from"""
+)

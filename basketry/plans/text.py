@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import messages, search_index, sketches, words
+from basketry.operators import messages, phrases, search_index, sketches, words
 from basketry.sources import schemas, tables
 from basketry.sources.large_csv import read_large_csv
 from basketry.sources.storage import cut_lineage, new_work_dir
@@ -87,3 +87,8 @@ def text_search_index(spark: SparkSession, data_dir: str, folder: str | None = N
 def texts_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """The text feed from CSV files of any size, whose texts may hold line breaks."""
     return read_large_csv(spark, path, schemas.TEXTS, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+
+
+def text_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every phrase of two neighbouring words, with how much more often than by chance it occurs."""
+    return phrases.count_phrases(phrases.phrase_pairs(_texts(spark, data_dir)))

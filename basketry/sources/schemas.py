@@ -17,6 +17,8 @@ USERS = T.StructType(
     ]
 )
 
+USER_EXPORTS = T.StructType([*USERS.fields, T.StructField("exported_at", T.TimestampNTZType())])
+
 PRODUCTS = T.StructType(
     [
         T.StructField("product_id", T.StringType()),

@@ -31,6 +31,10 @@ def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "users"), schemas.USERS)
 
 
+def read_user_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform(read_table(spark, data_dir, "user_exports"), schemas.USER_EXPORTS)
+
+
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "products"), schemas.PRODUCTS)
 

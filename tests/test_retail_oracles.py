@@ -30,6 +30,7 @@ CASES = [
     (retail.category_revenue_by_month, retail_sql.CATEGORY_REVENUE_BY_MONTH),
     (retail.cohort_retention, retail_sql.COHORT_RETENTION),
     (retail.products_bought_together, retail_sql.PRODUCTS_BOUGHT_TOGETHER),
+    (retail.user_history, retail_sql.USER_HISTORY),
 ]
 
 
