@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import forecast, history, pricing, profiles, quality, rollups, segments, sketches
+from basketry.operators import forecast, history, pricing, profiles, quality, recommendations, rollups, segments, sketches
 from basketry.sources import tables
 from basketry.sources.schemas import PROFILE_COLUMNS
 
@@ -273,3 +273,9 @@ def repurchase_forecast(spark: SparkSession, data_dir: str, since: dt.date | str
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's data over time, from the repeated account exports, with the spend of each period."""
     return history.user_history(tables.read_user_exports(spark, data_dir), _priced(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, since: dt.date | str = "2023-07-01", k: int = 10) -> DataFrame:
+    """The ``k`` products that everyone who bought before ``since`` is most likely to buy next, none of them bought yet."""
+    day = since if isinstance(since, dt.date) else dt.date.fromisoformat(since)
+    return recommendations.recommend(tables.read_order_lines(spark, data_dir), tables.read_products(spark, data_dir), day, k)
