@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.money import cents_to_amount
+from basketry.operators.joins import bounded
 
 
 def _revenue(cents_sum) -> F.Column:
@@ -107,17 +108,24 @@ def cohort_retention(priced: DataFrame) -> DataFrame:
     return months.select("cohort", "month", founders.alias("cohort_size"), "buyers", "revenue")
 
 
-def products_bought_together(lines: DataFrame) -> DataFrame:
+def products_bought_together(lines: DataFrame, part: int = 200) -> DataFrame:
     """Pairs of products that share an order, with their lift: how much likelier than by chance.
 
-    A product counts once per order. Lines without order or product are left out.
+    A product counts once per order. Lines without order or product are left out. Orders of
+    more than ``part`` products are paired in parts of about that many products, each with
+    the whole order, so the pairs of a large order are made by many tasks.
     """
     held = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     held = held.select("order_id", "product_id").distinct()
     orders = held.agg(F.count_distinct("order_id")).first()[0]
     sizes = held.groupBy("product_id").count()
-    left, right = (held.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
-    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
+    large = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part).alias("parts")).where(F.col("parts") > 1)
+    held = held.join(bounded(large), "order_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own_part = F.pmod(F.xxhash64("product_id"), F.col("parts"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    left = held.select("order_id", own_part.alias("part"), F.col("product_id").alias("product_a"))
+    right = held.select("order_id", every_part.alias("part"), F.col("product_id").alias("product_b"))
+    pairs = left.join(right, ["order_id", "part"]).where(F.col("product_a") < F.col("product_b"))
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     for x in "ab":
         pairs = pairs.join(sizes.select(F.col("product_id").alias(f"product_{x}"), F.col("count").alias(f"orders_{x}")), f"product_{x}")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from basketry.operators import rollups
 from basketry.plans import retail, retail_sql
+from basketry.sources import tables
 
 from .conftest import duck_rows, rows_of
 
@@ -80,3 +82,11 @@ def test_estimated_buyers_are_within_five_percent(spark, medium_dir):
     estimate = {r[0]: r[1] for r in rows.select("category", rows.columns[1]).collect()}
     assert set(estimate) <= set(exact)
     assert all(abs(estimate[c] - exact[c]) <= 0.05 * exact[c] for c in estimate)
+
+
+def test_large_orders_are_paired_in_parts(spark, small_dir):
+    lines = spark.range(60).selectExpr("'large' AS order_id", "concat('p', id) AS product_id")
+    lines = lines.unionByName(tables.read_order_lines(spark, small_dir).select("order_id", "product_id"))
+    in_parts = rows_of(rollups.products_bought_together(lines, part=7))
+    assert in_parts == rows_of(rollups.products_bought_together(lines))
+    assert sum(row[0].startswith("p") and not row[0].startswith("prod") for row in in_parts) == 60 * 59 // 2
