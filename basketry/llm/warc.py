@@ -32,8 +32,9 @@ _CHUNK_BYTES = 4_096
 _END = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 
-#: The end of one record and the beginning of the next.
-_BETWEEN = _END + _VERSION
+#: Where files are split: the last line end before a record, and the record's beginning. No part of it is
+#: like its own beginning, so it is found wherever a read buffer ends, also behind further line ends.
+_MARK = b"\r\n" + _VERSION
 
 _SEGMENT_FIELD = "WARC-Segment-Number"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -60,30 +61,26 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(first, _ROWS).columns))
 
 
-def _cut_at(data: bytes, place: int) -> int:
-    """``place``, or the next one after which the data, put behind a line end, doesn't begin with half a mark."""
-    while data.startswith((_VERSION, b"\r\n" + _VERSION), place):
-        place += 1
-    return place
-
-
 def _chunked(payload: bytes) -> Iterator[bytes]:
-    """Chunked framing. A mark between records inside the payload is broken up by a chunk's end."""
+    """Chunked framing. A mark that the payload would give behind a chunk's line of size is broken up by a chunk's end."""
     start = 0
     while start < len(payload):
         end = min(start + _CHUNK_BYTES, len(payload))
-        mark = payload.find(_BETWEEN, start, end)
-        end = _cut_at(payload, end if mark < 0 else mark + len(_END))
+        mark = (b"\r\n" + payload[start:end]).find(_MARK)
+        if mark >= 0:
+            # The chunk ends with the first letter of the version.
+            end = start + mark + 1
         yield b"%x\r\n%b\r\n" % (end - start, payload[start:end])
         start = end
     yield b"0" + _END
 
 
 def _segments(block: bytes, size: int) -> Iterator[bytes]:
-    """Parts of about ``size``."""
+    """Parts of about ``size``, none of which gives a mark behind a line end."""
     start = 0
     while start < len(block):
-        end = _cut_at(block, start + size)
+        end = start + size
+        end += block.startswith(_VERSION, end)
         yield block[start:end]
         start = end
 
@@ -226,10 +223,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     is its SHA-1 in base32, or the stated one for revisits. ``intact`` is false, instead of an
     error, where the payload doesn't match its stated digest, or parts are missing; then the
     payload is null. ``key`` is the source key of pages written by ``write_archives``. A record
-    that itself holds the mark between records in its block raises an error; archives written
-    here never do. One task holds a whole payload.
+    with a line in its block that begins like a record, with ``WARC/1.``, raises an error; archives
+    written here have none. One task holds a whole payload.
     """
-    pieces = spark.read.option("lineSep", _BETWEEN.decode()).text(folder).where("value != ''")
+    pieces = spark.read.option("lineSep", _MARK.decode()).text(folder).where("value != ''")
     out = T.StructType(
         [T.StructField(name, T.StringType()) for name in ("record_id", "record_type", "key", "url", "refers_to")]
         + [T.StructField("payload", T.BinaryType()), T.StructField("payload_digest", T.StringType()), T.StructField("intact", T.BooleanType())]

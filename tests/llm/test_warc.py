@@ -46,6 +46,27 @@ def test_pages_come_back(spark, tmp_path, segment_bytes):
     assert {r.url for r in rows} == {f"http://a.example/{i} x" for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("text", ["WARC/1.1\r\n", "\r\nWARC/1.1\r\n", "x\r\nWARC/1.", "\r\n\r\nWARC/1.\r\nWARC/1."])
+def test_pages_that_begin_like_records(spark, tmp_path, text):
+    texts = [text, "x" * 4095 + text, "x" * 4094 + text, text * 2]
+    write_archives(page_rows(spark, texts, 1), f"{tmp_path}/out")
+    rows = read_archives(spark, f"{tmp_path}/out").collect()
+    assert sorted(bytes(r.payload).decode() for r in rows) == sorted(texts) and all(r.intact for r in rows)
+
+
+def test_records_are_found_wherever_a_read_buffer_ends(spark, tmp_path):
+    """Buffers of 64 KB end at every place between two records, whose blocks end with line ends themselves."""
+    os.mkdir(f"{tmp_path}/archives")
+    head = b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nWARC-Type: resource\r\nContent-Length: %05d\r\n\r\n"
+    for shift in range(16):
+        size = 65_536 + 8 - shift - len(head % (1, 0)) - 4
+        block = b"x" * (size - 4) + b"\r\n\r\n"
+        with open(f"{tmp_path}/archives/{shift}.warc", "wb") as file:
+            file.write(head % (1, size) + block + b"\r\n\r\n" + head % (2, 6) + b"second\r\n\r\n")
+    rows = read_archives(spark, f"{tmp_path}/archives").collect()
+    assert sorted(r.record_id for r in rows) == ["<1>"] * 16 + ["<2>"] * 16 and all(r.intact for r in rows)
+
+
 def test_equal_pages_are_revisits(spark, tmp_path):
     pages = page_rows(spark, ["a", "b", "a", "a", None, ""])
     odd = spark.createDataFrame([(None, None, "a"), (3, None, "a"), (None, None, "only")], pages.schema)
