@@ -4,11 +4,10 @@ These surface what silently changes profiles: repeated rows, nulls, order lines
 whose product or user is unknown, odd quantities, early dates and dimension ids
 listed more than once.
 
-Unknown-key checks never shuffle the order lines by a skewed key. The product
-catalog is bounded and is broadcast after a size check. For users, the distinct
-buyer ids of the lines are computed first (map-side combining absorbs the hot
-account), matched against the users table, and only the unknown ids - a small
-set - are joined back to the lines.
+Unknown-key checks never shuffle the order lines by a skewed key. The distinct ids
+of the lines and of the dimension are grouped together (map-side combining absorbs
+the hot account), and only the unknown ids - a small set - are joined back to the
+lines.
 """
 
 from __future__ import annotations
@@ -38,28 +37,27 @@ QUALITY_CHECKS = [
 ]
 
 
-def _ids(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).distinct()
+def unknown_ids(order_lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null ``key`` values of the lines that no ``dimension`` row carries, stored.
 
-
-def unknown_user_ids(order_lines: DataFrame, users: DataFrame) -> DataFrame:
-    """Distinct non-null ``user_id`` of the lines that no users row carries, stored."""
-    unknown = _ids(order_lines, "user_id").join(_ids(users, "user_id"), "user_id", "left_anti")
-    return cut_lineage(unknown)
+    One aggregation finds them. An anti join would be moved before the lines are made
+    distinct, and then sort all lines of a hot key in one task.
+    """
+    used = order_lines.select(key, F.lit(False).alias("listed"))
+    listed = dimension.select(key, F.lit(True).alias("listed"))
+    ids = used.unionAll(listed).where(F.col(key).isNotNull()).groupBy(key).agg(F.max("listed").alias("listed"))
+    return cut_lineage(ids.where(~F.col("listed")).select(key))
 
 
 def flag_unknown_keys(order_lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with boolean ``known_product`` and ``known_user`` columns."""
-    known_products = bounded(_ids(products, "product_id")).withColumn("known_product", F.lit(True))
-    unknown_users = bounded(unknown_user_ids(order_lines, users)).withColumn(
-        "unknown_user", F.lit(True)
-    )
-    flagged = order_lines.join(known_products, "product_id", "left").join(
-        unknown_users, "user_id", "left"
-    )
+    flagged = order_lines
+    for name, dimension in (("product", products), ("user", users)):
+        unknown = bounded(unknown_ids(order_lines, dimension, f"{name}_id")).withColumn(f"unknown_{name}", F.lit(True))
+        flagged = flagged.join(unknown, f"{name}_id", "left")
     return flagged.select(
         *ORDER_LINE_COLUMNS,
-        (F.col("known_product").isNotNull()).alias("known_product"),
+        (F.col("product_id").isNotNull() & F.col("unknown_product").isNull()).alias("known_product"),
         (F.col("user_id").isNotNull() & F.col("unknown_user").isNull()).alias("known_user"),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.operators import rollups
+from basketry.operators import quality, rollups
 from basketry.plans import retail, retail_sql
 from basketry.sources import tables
 
@@ -90,3 +90,12 @@ def test_large_orders_are_paired_in_parts(spark, small_dir):
     in_parts = rows_of(rollups.products_bought_together(lines, part=7))
     assert in_parts == rows_of(rollups.products_bought_together(lines))
     assert sum(row[0].startswith("p") and not row[0].startswith("prod") for row in in_parts) == 60 * 59 // 2
+
+
+def test_unknown_ids_are_found_without_sorting_the_lines(spark, odd_dir, monkeypatch):
+    found = []
+    monkeypatch.setattr(quality, "cut_lineage", lambda df: found.append(df) or df)
+    lines = tables.read_order_lines(spark, odd_dir)
+    quality.orphan_order_lines(lines, tables.read_users(spark, odd_dir), tables.read_products(spark, odd_dir))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in found]
+    assert len(plans) == 2 and not any("Join" in plan or "Sort" in plan for plan in plans)
