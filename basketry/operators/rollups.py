@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.money import cents_to_amount
 from basketry.operators.joins import bounded
+from basketry.sources.storage import cut_lineage
 
 
 def _revenue(cents_sum) -> F.Column:
@@ -111,23 +112,38 @@ def cohort_retention(priced: DataFrame) -> DataFrame:
 def products_bought_together(lines: DataFrame, part: int = 200) -> DataFrame:
     """Pairs of products that share an order, with their lift: how much likelier than by chance.
 
-    A product counts once per order. Lines without order or product are left out. Orders of
-    more than ``part`` products are paired in parts of about that many products, each with
-    the whole order, so the pairs of a large order are made by many tasks.
+    A product counts once per order. Lines without order or product are left out. The lines
+    are shuffled once, into a sorted list of products for each order. Orders of more than
+    ``part`` lines have none: their products are paired in parts of about ``part`` products,
+    each with the whole order, so the pairs of a large order are made by many tasks.
     """
-    held = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    held = held.select("order_id", "product_id").distinct()
-    orders = held.agg(F.count_distinct("order_id")).first()[0]
-    sizes = held.groupBy("product_id").count()
-    large = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part).alias("parts")).where(F.col("parts") > 1)
-    held = held.join(bounded(large), "order_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    own_part = F.pmod(F.xxhash64("product_id"), F.col("parts"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    left = held.select("order_id", own_part.alias("part"), F.col("product_id").alias("product_a"))
-    right = held.select("order_id", every_part.alias("part"), F.col("product_id").alias("product_b"))
-    pairs = left.join(right, ["order_id", "part"]).where(F.col("product_a") < F.col("product_b"))
+    held = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id")
+    large = cut_lineage(held.groupBy("order_id").count().where(F.col("count") > part).select("order_id"))
+    large = bounded(large)
+    baskets = held.join(large, "order_id", "left_anti").groupBy("order_id")
+    baskets = cut_lineage(baskets.agg(F.array_sort(F.collect_set("product_id")).alias("products")).select("products"))
+    in_large = cut_lineage(held.join(large, "order_id", "left_semi").distinct())
+    orders = baskets.count() + large.count()
+
+    sizes = baskets.select(F.explode("products").alias("product_id")).unionAll(in_large.select("product_id"))
+    sizes = bounded(cut_lineage(sizes.groupBy("product_id").count()))
+    firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b")).unionAll(_pairs_in_parts(in_large, part))
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     for x in "ab":
         pairs = pairs.join(sizes.select(F.col("product_id").alias(f"product_{x}"), F.col("count").alias(f"orders_{x}")), f"product_{x}")
     lift = F.col("orders_together") * F.lit(float(orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def _pairs_in_parts(held: DataFrame, part: int) -> DataFrame:
+    """Every pair of products of each order, made in parts of about ``part`` products."""
+    parts = held.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part).alias("parts"))
+    held = held.join(bounded(parts), "order_id")
+    own_part = F.pmod(F.xxhash64("product_id"), F.col("parts"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    left = held.select("order_id", own_part.alias("part"), F.col("product_id").alias("product_a"))
+    right = held.select("order_id", every_part.alias("part"), F.col("product_id").alias("product_b"))
+    pairs = left.join(right, ["order_id", "part"]).where(F.col("product_a") < F.col("product_b"))
+    return pairs.select("product_a", "product_b")
