@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 # Stands in for a quoted empty field while parsing; never part of real text.
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
+# Rows of a file at most. A file is read by one task, so files must not grow with the table.
+ROWS_PER_FILE = 1_000_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -48,9 +51,9 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Writes ``df`` as a CSV folder with a header, replacing what ``path`` held."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def with_empty_texts(raw: DataFrame, schema: T.StructType) -> DataFrame:

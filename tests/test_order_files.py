@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators import ingest, order_csv
 from basketry.plans import order_files, retail
@@ -167,3 +168,10 @@ def test_lines_by_export_day(spark, odd_dir):
     assert all(f"dt={r.export_day}/" in r.file_path for r in rows)
     made_up = spark.createDataFrame([("a/dt=2023-02-30/x", 1, "h"), ("xdt=2023-02-01/x", 1, "h")], "file_path string, line_no int, line string")
     assert [tuple(r)[:1] + tuple(r)[2:] for r in order_csv.lines_by_export_day(made_up).collect()] == [(None, 0, 0, 0)] * 2
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, tmp_path):
+    lines = spark.range(95).select(F.col("id").cast("string").alias("user_id"), F.lit("n").alias("name"), F.lit(1).alias("age"), F.lit("c").alias("city"))
+    csv.write_csv(lines.coalesce(1), f"{tmp_path}/users", rows_per_file=10)
+    assert sum(path.suffix == ".csv" for path in (tmp_path / "users").iterdir()) == 10
+    assert rows_of(csv.read_csv(spark, f"{tmp_path}/users", schemas.USERS)) == rows_of(lines)
