@@ -73,6 +73,18 @@ def orphan_order_lines(order_lines: DataFrame, users: DataFrame, products: DataF
     )
 
 
+def repeated_rows(order_lines: DataFrame, passes: int = 4) -> DataFrame:
+    """One row with the number of ``rows`` beyond the first of each group of equal ones.
+
+    Nearly all lines differ, so a task keeps about all lines it reads in memory until it
+    hands them on. Each of the ``passes`` reads all lines and keeps its share of them.
+    """
+    share = F.pmod(F.xxhash64(*ORDER_LINE_COLUMNS), F.lit(passes))
+    copies = F.count(F.lit(1)).alias("copies")
+    groups = [order_lines.where(share == i).groupBy(*ORDER_LINE_COLUMNS).agg(copies).select("copies") for i in range(passes)]
+    return reduce(DataFrame.unionAll, groups).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0).cast("long")).alias("rows"))
+
+
 def order_lines_quality_report(
     order_lines: DataFrame, users: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -101,12 +113,7 @@ def order_lines_quality_report(
             "check", "rows"
         )
     )
-    repeats = (
-        order_lines.groupBy(*ORDER_LINE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .agg(F.coalesce(F.sum(c("copies") - 1), F.lit(0).cast("long")).alias("rows"))
-        .select(F.lit("repeated_rows").alias("check"), "rows")
-    )
+    repeats = repeated_rows(order_lines).select(F.lit("repeated_rows").alias("check"), "rows")
     return stacked.unionByName(repeats).select("check", c("rows").cast("long").alias("rows"))
 
 

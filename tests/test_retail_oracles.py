@@ -99,3 +99,9 @@ def test_unknown_ids_are_found_without_sorting_the_lines(spark, odd_dir, monkeyp
     quality.orphan_order_lines(lines, tables.read_users(spark, odd_dir), tables.read_products(spark, odd_dir))
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in found]
     assert len(plans) == 2 and not any("Join" in plan or "Sort" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("passes", [1, 3, 4])
+def test_repeated_rows_are_counted_in_any_number_of_passes(spark, odd_dir, passes):
+    lines = tables.read_order_lines(spark, odd_dir)
+    assert quality.repeated_rows(lines, passes).first()["rows"] == lines.count() - lines.distinct().count()
